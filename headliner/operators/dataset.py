@@ -25,21 +25,22 @@ class PrepareConfig:
 
 
 def labelled_articles(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConfig) -> DataFrame:
-    """One row per article id with ``row_id``, ``text`` and ``category`` (the training class)."""
+    """One row per article id: ``row_id``, ``text``, ``category`` (the training class) and
+    ``performant`` (whether the raw category is on the performant list)."""
     recs = articles.select(KEY, "headline", "short_description", "category").dropDuplicates([KEY])
     recs = recs.withColumn("text", combine_text("headline", "short_description"))
     lab = L.label_category(recs, taxonomy, consolidate=cfg.consolidate_labels,
-                           collapse=cfg.consolidate_other)
+                           collapse=cfg.consolidate_other, keep=("performant",))
     return lab.select(KEY, F.col(KEY).cast("string").alias("row_id"), "text",
-                      F.col("label_category").alias("category"))
+                      F.col("label_category").alias("category"), "performant")
 
 
 def prepare_examples(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConfig = PrepareConfig(),
                      check_nulls: bool = True) -> tuple[DataFrame, DataFrame]:
     """(examples, label dictionary).
 
-    Examples: ``row_id, text, category, label, split`` with one row per distinct
-    article. Raises if a class stays null (only possible when consolidating
+    Examples: ``row_id, text, category, label, split, performant`` with one row per
+    distinct article. Raises if a class stays null (only possible when consolidating
     without collapsing into the catch-all class).
     """
     lab = labelled_articles(articles, taxonomy, cfg)
@@ -50,4 +51,4 @@ def prepare_examples(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConfi
     dictionary = L.label_dictionary(lab, "category")
     coded = L.encode_labels(lab, dictionary, "category")
     split = stratified_split(coded, "category", KEY, cfg.train_split_prop, cfg.random_seed)
-    return split.select("row_id", "text", "category", "label", "split"), dictionary
+    return split.select("row_id", "text", "category", "label", "split", "performant"), dictionary

@@ -20,6 +20,8 @@ EXAMPLES_SCHEMA = T.StructType([
     T.StructField("label", T.IntegerType()),
     T.StructField("split", T.StringType()),
 ])
+EXAMPLE_COLUMNS = [f.name for f in EXAMPLES_SCHEMA.fields]
+STORED_SCHEMA = T.StructType(EXAMPLES_SCHEMA.fields + [T.StructField("performant", T.BooleanType())])
 
 
 def _classes(spark: SparkSession, data_dir: str, consolidate: bool = True,
@@ -101,7 +103,7 @@ def prepared(spark: SparkSession, data_dir: str, cfg: PrepareConfig = PrepareCon
     out = path or work_path(spark, "prepared")
     stores.write_examples(examples, f"{out}/examples")
     stores.write_label_dictionary(dictionary, f"{out}/labels")
-    saved = stores.read_examples(spark, f"{out}/examples", EXAMPLES_SCHEMA)
+    saved = stores.read_examples(spark, f"{out}/examples", STORED_SCHEMA)
     labels = stores.read_label_dictionary(spark, f"{out}/labels")
     return saved, labels, out
 
@@ -109,7 +111,7 @@ def prepared(spark: SparkSession, data_dir: str, cfg: PrepareConfig = PrepareCon
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, stratified examples of every distinct article, saved by split."""
     saved, _, _ = prepared(spark, data_dir)
-    return saved
+    return saved.select(*EXAMPLE_COLUMNS)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +128,7 @@ def feature_store_roundtrip(spark: SparkSession, data_dir: str, split: str = "va
     """Save examples partitioned by split and read back one split only."""
     t = tables(spark, data_dir)
     examples, _ = prepare_examples(t.articles, t.category_groups)
+    examples = examples.select(*EXAMPLE_COLUMNS)
     path = work_path(spark, "feature_store")
     stores.write_examples(examples, path)
     return stores.read_examples(spark, path, EXAMPLES_SCHEMA, split=split)
