@@ -12,3 +12,19 @@ The package is organised as:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Jobs that run Python on executors (archive reading, tokenizing, batch
+    scoring) then work without the package being installed on every worker.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headliner.operators import evaluation as E
 from headliner.operators.sampling import assign_batches as batches_of
@@ -168,6 +169,34 @@ def best_epoch_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "recall", "f1", "support")
 
 
+def report_store(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                 path: str | None = None) -> DataFrame:
+    """Save each run's final class report partitioned by run and read one run back.
+
+    ``run_id`` defaults to the first run in code-point order.
+    """
+    from headliner.session import work_path
+    from headliner.sources.stores import read_partition, write_partitioned
+
+    rep = class_report(spark, data_dir).select("run_id", "category", "precision", "recall", "f1",
+                                               "support")
+    out = path or work_path(spark, "report_store")
+    write_partitioned(rep, out, "run_id")
+    name = run_id or tables(spark, data_dir).label_maps.agg(F.min("run_id")).first()[0]
+    saved = read_partition(spark, out, REPORT_SCHEMA, "run_id", name)
+    return saved.select("run_id", "category", "precision", "recall", "f1", "support")
+
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("precision", T.DoubleType()),
+    T.StructField("recall", T.DoubleType()),
+    T.StructField("f1", T.DoubleType()),
+    T.StructField("support", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+])
+
+
 def assign_batches(spark: SparkSession, data_dir: str, size: int = 128) -> DataFrame:
     """Fixed-size batches of each run, epoch and split, rows ordered by article id."""
     rows = tables(spark, data_dir).epoch_scores.select(*E.SCORE_KEYS).distinct()
@@ -350,3 +379,10 @@ SELECT run_id, epoch, split, article_id,
        (row_number() OVER (PARTITION BY run_id, epoch, split ORDER BY article_id) - 1) // 128 AS batch
 FROM r
 """
+
+REPORT_STORE_SQL = f"""
+WITH {_SCORED}, {_metrics_sql('final_valid', 'run_id')}
+SELECT m.run_id, lm.category, m.precision, m.recall, m.f1, CAST(m.true_n AS BIGINT) AS support
+FROM metrics m LEFT JOIN label_maps lm ON m.run_id = lm.run_id AND m.cls = lm.label
+WHERE m.run_id = (SELECT min(run_id) FROM label_maps)
+"""
