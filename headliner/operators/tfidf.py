@@ -24,18 +24,26 @@ from headliner.functions.text import STOP_WORDS, ngrams, terms
 
 MAX_VOCABULARY = 1_000_000
 
+Keys = str | Sequence[str]
 
-def analyze_text(docs: DataFrame, key_col: str, text_col: str,
+
+def _keys(key_col: Keys) -> list[str]:
+    """Key columns of a document: one name or several (for example a key and its split)."""
+    return [key_col] if isinstance(key_col, str) else list(key_col)
+
+
+def analyze_text(docs: DataFrame, key_col: Keys, text_col: str,
                  stop_words: Sequence[str] = STOP_WORDS, out: str = "tokens") -> DataFrame:
     """Lower-cased word tokens of two or more characters, stop words removed."""
-    return docs.select(key_col, terms(text_col, stop_words).alias(out))
+    return docs.select(*_keys(key_col), terms(text_col, stop_words).alias(out))
 
 
-def ngram_counts(tokens: DataFrame, key_col: str, tokens_col: str = "tokens",
+def ngram_counts(tokens: DataFrame, key_col: Keys, tokens_col: str = "tokens",
                  n_min: int = 1, n_max: int = 3) -> DataFrame:
-    """(key, term, count) for every distinct n-gram of each document."""
-    grams = tokens.select(key_col, F.explode(ngrams(tokens_col, n_min, n_max)).alias("term"))
-    return grams.groupBy(key_col, "term").agg(F.count(F.lit(1)).alias("count"))
+    """(keys..., term, count) for every distinct n-gram of each document."""
+    keys = _keys(key_col)
+    grams = tokens.select(*keys, F.explode(ngrams(tokens_col, n_min, n_max)).alias("term"))
+    return grams.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
 def fit_vocabulary(counts: DataFrame, min_df: int = 3, max_features: int | None = 5000) -> DataFrame:
@@ -65,18 +73,20 @@ def fit_idf(vocabulary: DataFrame, n_docs: int) -> DataFrame:
         "idf", F.log((F.lit(1.0 + n_docs)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0))
 
 
-def tfidf_transform(counts: DataFrame, vocabulary: DataFrame, key_col: str) -> DataFrame:
-    """(key, term_id, weight): count x idf of vocabulary terms, L2-normalised per document.
+def tfidf_transform(counts: DataFrame, vocabulary: DataFrame, key_col: Keys) -> DataFrame:
+    """(keys..., term_id, weight): count x idf of vocabulary terms, L2-normalised per document.
 
     Terms outside the vocabulary are dropped before normalising; documents with
-    no vocabulary term have no rows.
+    no vocabulary term have no rows. The vocabulary is capped (``max_features``
+    rows), so it is broadcast and the counts are never shuffled to meet it.
     """
+    keys = _keys(key_col)
     vocab = F.broadcast(vocabulary.select("term", "term_id", "idf"))
-    raw = counts.join(vocab, "term").select(key_col, "term_id",
+    raw = counts.join(vocab, "term").select(*keys, "term_id",
                                             (F.col("count") * F.col("idf")).alias("_raw"))
-    per_doc = Window.partitionBy(key_col)
+    per_doc = Window.partitionBy(*keys)
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(per_doc))
-    return raw.select(key_col, "term_id", (F.col("_raw") / norm).alias("weight"))
+    return raw.select(*keys, "term_id", (F.col("_raw") / norm).alias("weight"))
 
 
 def assemble_features(weights: DataFrame, docs: DataFrame, key_col: str, size: int) -> DataFrame:

@@ -19,8 +19,13 @@ LABEL_DICTIONARY_SCHEMA = T.StructType([
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
+
+    Rows are not shuffled by the partition column first: a split or a run can
+    hold most of the rows, and hashing on it would send them all to one task.
+    Each task writes its own file per partition value it holds instead.
+    """
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).format(fmt).save(path))
 
