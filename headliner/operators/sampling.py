@@ -105,16 +105,15 @@ def class_weights(records: DataFrame, class_col: str, balance: float = 0.3) -> D
                           [class_col])
 
 
-def weighted_resample(records: DataFrame, class_col: str, key_col: str, balance: float = 0.3,
-                      seed: int = 42, epoch: int = 1, size: int | None = None) -> DataFrame:
-    """Draw ``size`` records (default: as many as there are) with replacement.
-
-    Each draw picks a class with probability proportional to ``n_c^(1-balance)``
-    (the class weight times its size), then a record uniformly within it. Draws
-    are keyed by (seed, epoch, draw number), so another epoch draws afresh.
-    Output: ``draw`` plus the chosen record's columns.
+def resample_index(records: DataFrame, class_col: str, key_col: str, balance: float = 0.3,
+                   seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """(class intervals, ranked records) that every resampling epoch draws from.
+
+    Class intervals: one row per class with its size and its slice [lo, hi) of
+    (0, 1), of width proportional to ``n_c^(1-balance)``; checked for size and
+    broadcast. Ranked records: each record with a fixed random rank within its
+    class. Neither depends on the epoch, so a training loop builds them once.
     """
-    spark = records.sparkSession
     counts = records.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n"))
     mass = F.pow(F.col("_n").cast("double"), F.lit(1.0 - float(balance)))
     everything = Window.partitionBy()
@@ -127,19 +126,43 @@ def weighted_resample(records: DataFrame, class_col: str, key_col: str, balance:
     classes = classes.withColumn(
         "_hi", F.when(F.col("_hi") >= F.max("_hi").over(everything), F.lit(2.0)).otherwise(F.col("_hi")))
     classes = bounded_broadcast(classes.select(class_col, "_n", "_lo", "_hi"))
-    n_draws = records.count() if size is None else int(size)
-    draws = spark.range(n_draws).withColumnRenamed("id", "draw")
+    u = uniform(seed, "resample-order", key_col)
+    ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
+                        random_bucket(F.col("_u")), out="_rank").drop("_u")
+    return classes, ranked
+
+
+def draw_from_index(classes: DataFrame, ranked: DataFrame, class_col: str, n_draws: int,
+                    seed: int = 42, epoch: int = 1) -> DataFrame:
+    """``n_draws`` draws with replacement: a class by its interval, then a rank uniformly in it.
+
+    Draws are keyed by (seed, epoch, draw number); the draw table is joined to
+    the ranked records on (class, rank), a key spread evenly over the records.
+    """
+    spark = ranked.sparkSession
+    draws = spark.range(int(n_draws)).withColumnRenamed("id", "draw")
     draws = draws.withColumn("_u1", uniform(seed, f"resample-class:{epoch}", "draw"))
     draws = draws.withColumn("_u2", uniform(seed, f"resample-row:{epoch}", "draw"))
     picked = draws.join(classes, (F.col("_u1") >= F.col("_lo")) & (F.col("_u1") < F.col("_hi")))
     picked = picked.withColumn("_rank", F.floor(F.col("_u2") * F.col("_n")).cast("bigint"))
     picked = picked.select("draw", class_col, "_rank")
-    u = uniform(seed, "resample-order", key_col)
-    ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
-                        random_bucket(F.col("_u")), out="_rank").drop("_u")
     return null_safe_join(picked, ranked, [class_col, "_rank"]).drop("_rank")
 
 
+def weighted_resample(records: DataFrame, class_col: str, key_col: str, balance: float = 0.3,
+                      seed: int = 42, epoch: int = 1, size: int | None = None) -> DataFrame:
+    """Draw ``size`` records (default: as many as there are) with replacement.
+
+    Each draw picks a class with probability proportional to ``n_c^(1-balance)``
+    (the class weight times its size), then a record uniformly within it. Draws
+    are keyed by (seed, epoch, draw number), so another epoch draws afresh.
+    Output: ``draw`` plus the chosen record's columns.
+    """
+    classes, ranked = resample_index(records, class_col, key_col, balance, seed)
+    n_draws = records.count() if size is None else int(size)
+    return draw_from_index(classes, ranked, class_col, n_draws, seed, epoch)
+
+
 def assign_batches(rows: DataFrame, group_cols: list[str], order_col: str, size: int = 128,
                    bucket_bits: int = 9) -> DataFrame:
     """Cut each group's rows, ordered by ``order_col`` (a 64-bit integer), into batches.
