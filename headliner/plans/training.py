@@ -56,6 +56,13 @@ def fit_on_train(spark: SparkSession, data_dir: str, cfg: PrepareConfig = Prepar
     and read back, so later stages start from a saved table.
     """
     examples, labels, path = prepared(spark, data_dir, cfg)
+    return fit_examples(examples, labels, path, min_df, max_features)
+
+
+def fit_examples(examples: DataFrame, labels: DataFrame, path: str, min_df: int = 3,
+                 max_features: int = 5000) -> Fitted:
+    """Fit the vocabulary and idf on the train rows of saved ``examples`` and save it under ``path``."""
+    spark = examples.sparkSession
     train = examples.where(F.col("split") == "train")
     counts = TF.ngram_counts(TF.analyze_text(train, SPLIT_KEYS, "text", STOP_WORDS), SPLIT_KEYS)
     vocab = TF.fit_idf(TF.fit_vocabulary(counts, min_df, max_features), train.count())
