@@ -149,3 +149,29 @@ FROM (SELECT authors, count(*) AS n FROM recs WHERE authors IS NOT NULL AND auth
       GROUP BY authors) c
 ORDER BY n DESC, authors LIMIT 20
 """
+
+
+def refiled_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links filed under more than one article id: ids, raw categories, and whether they differ.
+
+    A re-filed story repeats its link, headline and description under a new id,
+    often with another category: conflicting labels for the same text, which a
+    random split can also place on both sides of the train/test line. The
+    distinct count is computed on (link, id) pairs first, so a link shared by
+    many rows is still spread over tasks; category sets are bounded by the
+    number of categories.
+    """
+    arts = tables(spark, data_dir).articles.select("link", "article_id", "category")
+    per_link = arts.groupBy("link").agg(
+        F.count_distinct("article_id").alias("articles"),
+        F.array_sort(F.collect_set("category")).alias("categories"))
+    refiled = per_link.where(F.col("articles") > 1)
+    return refiled.select("link", "articles", "categories",
+                          (F.size("categories") > 1).alias("conflicting"))
+
+
+REFILED_STORIES_SQL = """
+SELECT link, count(DISTINCT article_id) AS articles, list_sort(list(DISTINCT category)) AS categories,
+       count(DISTINCT category) > 1 AS conflicting
+FROM articles GROUP BY link HAVING count(DISTINCT article_id) > 1
+"""
