@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headliner.functions.text import argmax
+from headliner.operators.ranking import bounded_broadcast
 
 SCORE_KEYS = ["run_id", "epoch", "split", "article_id"]
 
@@ -31,7 +32,7 @@ def scored_rows(scores: DataFrame, keys: Sequence[str] = SCORE_KEYS) -> DataFram
 def last_epoch_rows(rows: DataFrame, run_col: str = "run_id") -> DataFrame:
     """Rows of each run's highest epoch."""
     last = rows.groupBy(run_col).agg(F.max("epoch").alias("_last"))
-    j = rows.join(F.broadcast(last), run_col)
+    j = rows.join(bounded_broadcast(last), run_col)
     return j.where(F.col("epoch") == F.col("_last")).drop("_last")
 
 

@@ -11,15 +11,30 @@ is checked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 2_000_000
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def buckets_for(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET,
+                minimum: int = DEFAULT_BUCKETS) -> int:
+    """Spread buckets so that a group of ``largest_group`` rows has about
+    ``rows_per_bucket`` rows per bucket, never fewer than ``minimum`` buckets."""
+    return max(int(minimum), math.ceil(max(int(largest_group), 0) / int(rows_per_bucket)))
+
+
+def bits_for(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET, minimum: int = 9) -> int:
+    """Top-bit count of a 64-bit key that gives about ``rows_per_bucket`` rows per bucket."""
+    needed = math.ceil(math.log2(max(2, math.ceil(max(int(largest_group), 1) / rows_per_bucket))))
+    return min(62, max(int(minimum), needed))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
 

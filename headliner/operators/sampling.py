@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headliner.functions.rng import uniform
-from headliner.operators.ranking import (bounded_broadcast, exact_rank, key_bucket,
-                                         null_safe_join, random_bucket)
+from headliner.operators.ranking import (bits_for, bounded_broadcast, buckets_for, exact_rank,
+                                         key_bucket, null_safe_join, random_bucket)
 
 SPLITS = ("train", "valid", "test")
 
@@ -70,9 +70,10 @@ def stratified_split(records: DataFrame, class_col: str, key_col: str,
     """
     counts = records.groupBy(class_col).agg(F.count(F.lit(1)).alias("n"))
     quotas = bounded_broadcast(split_quotas(counts, class_col, train_prop))
+    buckets = buckets_for(quotas.agg(F.max("n")).first()[0] or 0)
     u = uniform(seed, "split", key_col)
     ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
-                        random_bucket(F.col("_u")), out="_rank")
+                        random_bucket(F.col("_u"), buckets), out="_rank")
     j = null_safe_join(ranked, quotas.select(class_col, "train", "valid"), [class_col])
     split = (F.when(F.col("_rank") < F.col("train"), F.lit("train"))
              .when(F.col("_rank") < F.col("train") + F.col("valid"), F.lit("valid"))
@@ -85,10 +86,12 @@ def sample_per_class(records: DataFrame, class_col: str, key_col: str, frac: flo
     """Exactly ``round_half_even(frac * n)`` rows of each class, without replacement."""
     counts = records.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn("_take", F.bround(F.lit(float(frac)) * F.col("_n"), 0).cast("bigint"))
+    takes = bounded_broadcast(counts.select(class_col, "_n", "_take"))
+    buckets = buckets_for(takes.agg(F.max("_n")).first()[0] or 0)
     u = uniform(seed, purpose, key_col)
     ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
-                        random_bucket(F.col("_u")), out="_rank")
-    j = null_safe_join(ranked, bounded_broadcast(counts.select(class_col, "_take")), [class_col])
+                        random_bucket(F.col("_u"), buckets), out="_rank")
+    j = null_safe_join(ranked, takes.select(class_col, "_take"), [class_col])
     return j.where(F.col("_rank") < F.col("_take")).drop("_u", "_rank", "_take")
 
 
@@ -126,9 +129,10 @@ def resample_index(records: DataFrame, class_col: str, key_col: str, balance: fl
     classes = classes.withColumn(
         "_hi", F.when(F.col("_hi") >= F.max("_hi").over(everything), F.lit(2.0)).otherwise(F.col("_hi")))
     classes = bounded_broadcast(classes.select(class_col, "_n", "_lo", "_hi"))
+    buckets = buckets_for(classes.agg(F.max("_n")).first()[0] or 0)
     u = uniform(seed, "resample-order", key_col)
     ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
-                        random_bucket(F.col("_u")), out="_rank").drop("_u")
+                        random_bucket(F.col("_u"), buckets), out="_rank").drop("_u")
     return classes, ranked
 
 
@@ -164,12 +168,16 @@ def weighted_resample(records: DataFrame, class_col: str, key_col: str, balance:
 
 
 def assign_batches(rows: DataFrame, group_cols: list[str], order_col: str, size: int = 128,
-                   bucket_bits: int = 9) -> DataFrame:
+                   bucket_bits: int | None = None) -> DataFrame:
     """Cut each group's rows, ordered by ``order_col`` (a 64-bit integer), into batches.
 
     Adds ``position`` (from 0) and ``batch = floor(position / size)``; only the
-    last batch of a group may be short.
+    last batch of a group may be short. Without ``bucket_bits`` the spread is
+    sized from the largest group.
     """
+    if bucket_bits is None:
+        sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+        bucket_bits = bits_for(sizes.agg(F.max("_n")).first()[0] or 0)
     ranked = exact_rank(rows, group_cols, [order_col], key_bucket(order_col, bucket_bits),
                         out="position")
     return ranked.withColumn("batch", F.floor(F.col("position") / F.lit(int(size))).cast("bigint"))

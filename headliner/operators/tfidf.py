@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headliner.functions.text import STOP_WORDS, ngrams, terms
+from headliner.operators.ranking import bounded_broadcast
 
 MAX_VOCABULARY = 1_000_000
 
@@ -81,7 +82,7 @@ def tfidf_transform(counts: DataFrame, vocabulary: DataFrame, key_col: Keys) ->
     rows), so it is broadcast and the counts are never shuffled to meet it.
     """
     keys = _keys(key_col)
-    vocab = F.broadcast(vocabulary.select("term", "term_id", "idf"))
+    vocab = bounded_broadcast(vocabulary.select("term", "term_id", "idf"))
     raw = counts.join(vocab, "term").select(*keys, "term_id",
                                             (F.col("count") * F.col("idf")).alias("_raw"))
     per_doc = Window.partitionBy(*keys)
@@ -113,7 +114,7 @@ def top_terms_per_class(weights: DataFrame, classes: DataFrame, vocabulary: Data
     """
     j = weights.join(classes.select(key_col, class_col), key_col)
     sums = j.groupBy(class_col, "term_id").agg(F.round(F.sum("weight"), 6).alias("weight_sum"))
-    sums = sums.join(F.broadcast(vocabulary.select("term_id", "term")), "term_id")
+    sums = sums.join(bounded_broadcast(vocabulary.select("term_id", "term")), "term_id")
     order = Window.partitionBy(class_col).orderBy(F.desc("weight_sum"), F.col("term"))
     ranked = sums.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select(

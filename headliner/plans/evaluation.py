@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headliner.operators import evaluation as E
+from headliner.operators.ranking import bounded_broadcast
 from headliner.operators.sampling import assign_batches as batches_of
 from headliner.plans.common import tables
 
@@ -21,7 +22,8 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def _names(spark: SparkSession, data_dir: str, label: str = "label", out: str = "category"
            ) -> DataFrame:
     maps = tables(spark, data_dir).label_maps
-    return F.broadcast(maps.select("run_id", F.col("label").alias(label), F.col("category").alias(out)))
+    return bounded_broadcast(maps.select("run_id", F.col("label").alias(label),
+                                         F.col("category").alias(out)))
 
 
 def _final_valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,7 @@ def _run_summary(rows: DataFrame, patience: int = 1) -> DataFrame:
     stops = E.early_stopping(E.epoch_losses(rows), patience=patience)
     epochs = rows.groupBy("run_id").agg(F.max("epoch").cast("int").alias("epochs"))
     best = stops.join(epochs, "run_id").select("run_id", "epochs", "best_epoch")
-    at_best = rows.join(F.broadcast(best.select("run_id", F.col("best_epoch").alias("epoch"))),
+    at_best = rows.join(bounded_broadcast(best.select("run_id", F.col("best_epoch").alias("epoch"))),
                         ["run_id", "epoch"])
     metrics = E.class_metrics(E.confusion(at_best, ["run_id", "split"]), ["run_id", "split"])
     macro = metrics.groupBy("run_id", "split").agg(
@@ -163,7 +165,7 @@ def best_epoch_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("best").alias("kind"), F.col("best_epoch").alias("epoch")),
             F.struct(F.lit("last").alias("kind"), F.col("last").alias("epoch")))).alias("_k")
     ).select("run_id", "_k.kind", "_k.epoch")
-    valid = rows.where(F.col("split") == "valid").join(F.broadcast(kinds), ["run_id", "epoch"])
+    valid = rows.where(F.col("split") == "valid").join(bounded_broadcast(kinds), ["run_id", "epoch"])
     rep = _report(valid, _names(spark, data_dir), ["run_id", "kind", "epoch"])
     return rep.select("run_id", "kind", F.col("epoch").cast("int"), "category", "precision",
                       "recall", "f1", "support")
