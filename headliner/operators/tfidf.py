@@ -105,14 +105,16 @@ def assemble_features(weights: DataFrame, docs: DataFrame, key_col: str, size: i
                     F.transform(tw, lambda x: x["weight"]).alias("values"))
 
 
-def top_terms_per_class(weights: DataFrame, classes: DataFrame, vocabulary: DataFrame,
+def top_terms_per_class(weights: DataFrame, classes: DataFrame | None, vocabulary: DataFrame,
                         key_col: str, class_col: str, k: int = 10) -> DataFrame:
     """Per class, the ``k`` terms with the largest summed weight (rounded to 6 places).
 
-    Ties go to the term that sorts first; ``rank`` runs from 1. The (class, term)
-    table has at most classes x vocabulary rows, so ranking it is cheap.
+    ``weights`` either carries ``class_col`` already (pass ``classes=None``) or
+    is joined to ``classes`` on the key. Ties go to the term that sorts first;
+    ``rank`` runs from 1. The (class, term) table has at most classes x
+    vocabulary rows, so ranking it is cheap.
     """
-    j = weights.join(classes.select(key_col, class_col), key_col)
+    j = weights if classes is None else weights.join(classes.select(key_col, class_col), key_col)
     sums = j.groupBy(class_col, "term_id").agg(F.round(F.sum("weight"), 6).alias("weight_sum"))
     sums = sums.join(bounded_broadcast(vocabulary.select("term_id", "term")), "term_id")
     order = Window.partitionBy(class_col).orderBy(F.desc("weight_sum"), F.col("term"))

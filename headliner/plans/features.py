@@ -68,10 +68,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten terms with the largest summed TF-IDF weight in each training class."""
     recs = labelled_records(spark, data_dir).select(KEY, "text", "label_category")
-    counts = TF.ngram_counts(TF.analyze_text(recs, KEY, "text"), KEY)
+    # The class travels with the document key, so no second pass over the
+    # articles is needed to attach it to the weights.
+    keys = [KEY, "label_category"]
+    counts = TF.ngram_counts(TF.analyze_text(recs, keys, "text"), keys)
     vocab = TF.fit_idf(TF.fit_vocabulary(counts), _n_docs(spark, data_dir))
-    weights = TF.tfidf_transform(counts, vocab, KEY)
-    return TF.top_terms_per_class(weights, recs, vocab, KEY, "label_category", k=k)
+    weights = TF.tfidf_transform(counts, vocab, keys)
+    return TF.top_terms_per_class(weights, None, vocab, KEY, "label_category", k=k)
 
 
 _STOP = ", ".join(f"'{w}'" for w in STOP_WORDS)
