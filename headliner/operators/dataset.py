@@ -14,6 +14,10 @@ from headliner.operators.sampling import stratified_split
 KEY = "article_id"
 
 
+class NullClassError(ValueError):
+    """Some records have no class: consolidation without collapsing left them unmapped."""
+
+
 @dataclass(frozen=True)
 class PrepareConfig:
     """Preparation switches (the keys that change prepared data)."""
@@ -47,7 +51,8 @@ def prepare_examples(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConfi
     if check_nulls and cfg.consolidate_labels and not cfg.consolidate_other:
         missing = lab.where(F.col("category").isNull()).limit(1).count()
         if missing:
-            raise ValueError("some categories have no taxonomy group; fix the taxonomy or collapse")
+            raise NullClassError("some categories have no taxonomy group; fix the taxonomy or "
+                                 "collapse")
     dictionary = L.label_dictionary(lab, "category")
     coded = L.encode_labels(lab, dictionary, "category")
     split = stratified_split(coded, "category", KEY, cfg.train_split_prop, cfg.random_seed)
