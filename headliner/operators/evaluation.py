@@ -127,9 +127,22 @@ def row_losses(rows: DataFrame, logits: str = "logits", label: str = "label") ->
     return rows.withColumn("loss", lse - true_logit)
 
 
+def narrow_scores(rows: DataFrame) -> DataFrame:
+    """Scored rows without their logits: keys, batch, label, prediction and the row's loss.
+
+    Jobs that aggregate the same scores several times persist this projection
+    once instead of re-reading and re-de-duplicating the wide score rows.
+    """
+    return row_losses(rows).select(*SCORE_KEYS, "batch_id", "label", "prediction", "loss")
+
+
 def epoch_losses(rows: DataFrame, run_col: str = "run_id") -> DataFrame:
-    """train_loss and val_loss per run and epoch, each the mean of batch means."""
-    batches = row_losses(rows).groupBy(run_col, "epoch", "split", "batch_id").agg(
+    """train_loss and val_loss per run and epoch, each the mean of batch means.
+
+    ``rows`` carry ``logits``, or an already computed ``loss`` per row.
+    """
+    with_loss = rows if "loss" in rows.columns else row_losses(rows)
+    batches = with_loss.groupBy(run_col, "epoch", "split", "batch_id").agg(
         F.avg("loss").alias("_batch_loss"))
     return batches.groupBy(run_col, "epoch").agg(
         F.avg(F.when(F.col("split") == "train", F.col("_batch_loss"))).alias("train_loss"),

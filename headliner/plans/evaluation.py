@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,9 +109,14 @@ def early_stopping(spark: SparkSession, data_dir: str, patience: int = 1) -> Dat
     return E.early_stopping(epoch_losses(spark, data_dir), patience=patience)
 
 
+def _narrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored rows' narrow projection, persisted for jobs that aggregate it several times."""
+    return E.narrow_scores(_scored(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and validation accuracy per run and epoch, with the change in validation loss."""
-    rows = _scored(spark, data_dir).cache()
+    rows = _narrow(spark, data_dir)
     losses = E.epoch_losses(rows)
     acc = E.accuracy(rows.where(F.col("split") == "valid"), ["run_id", "epoch"]).select(
         "run_id", "epoch", F.col("accuracy").alias("val_accuracy"))
@@ -148,7 +154,7 @@ def run_summary(spark: SparkSession, data_dir: str, log_path: str | None = None)
     from headliner.session import work_path
     from headliner.sources.tuning_logs import summary_to_long, write_log_runs
 
-    summary = _run_summary(_scored(spark, data_dir))
+    summary = _run_summary(_narrow(spark, data_dir))
     path = log_path or work_path(spark, "run_summary_log")
     stored = write_log_runs(summary_to_long(summary, sweep="scored_runs"), path)
     return stored.groupBy("run_stamp").agg(F.count(F.lit(1)).alias("_k")).select(
@@ -157,7 +163,7 @@ def run_summary(spark: SparkSession, data_dir: str, log_path: str | None = None)
 
 def best_epoch_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class validation report at each run's best epoch and at its last epoch."""
-    rows = _scored(spark, data_dir).cache()
+    rows = _narrow(spark, data_dir)
     stops = E.early_stopping(E.epoch_losses(rows), patience=1)
     last = rows.groupBy("run_id").agg(F.max("epoch").cast("int").alias("last"))
     kinds = stops.join(last, "run_id").select(
