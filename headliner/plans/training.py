@@ -96,9 +96,25 @@ def _fit_logistic(fit: Fitted, max_iter: int = 1000):
     return M.with_classifier(vectorizer(fit.vocabulary), model)
 
 
+def tree_parallelism(spark: SparkSession, per_fit_mb: int = 512, most: int = 8) -> int:
+    """How many per-class tree ensembles to fit at once, from the driver's memory setting.
+
+    Each concurrent fit collects its split histograms on the driver; without a
+    setting the driver has 1 GB and two fits run at once.
+    """
+    setting = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if setting and setting[-1] in units:
+        mb = float(setting[:-1]) * units[setting[-1]]
+    else:
+        mb = float(setting) / (1024 * 1024)
+    return max(2, min(int(most), int(mb // per_fit_mb)))
+
+
 def _fit_trees(fit: Fitted, rounds: int, depth: int, seed: int):
     train = _train_vectors(fit)
-    model = M.fit_boosted_trees(train, rounds=rounds, depth=depth, seed=seed)
+    model = M.fit_boosted_trees(train, rounds=rounds, depth=depth, seed=seed,
+                                parallelism=tree_parallelism(train.sparkSession))
     train.unpersist()
     return M.with_classifier(vectorizer(fit.vocabulary), model)
 
