@@ -249,3 +249,31 @@ UNION ALL SELECT 'test', CAST(ceil(h / 2.0) AS BIGINT), 0 FROM h
 """
 
 LABEL_DICTIONARY_STORE_SQL = "SELECT run_id, label, category FROM label_maps"
+
+
+def split_leakage(spark: SparkSession, data_dir: str, train_prop: float = 0.8,
+                  seed: int = 42) -> DataFrame:
+    """Re-filed stories whose copies fall into different splits.
+
+    A re-filed story repeats its link and text under a new article id, so a
+    random split can put the same text in train and in valid or test. One row
+    per such link: the number of copies, the splits they landed in and their
+    classes. Sets are bounded by the three splits and the class count.
+    """
+    split = stratified_split(spark, data_dir, train_prop, seed)
+    links = distinct_articles(tables(spark, data_dir).articles.select(KEY, "link"))
+    per_link = split.join(links, KEY).groupBy("link").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.array_sort(F.collect_set("split")).alias("splits"),
+        F.array_sort(F.collect_set("category")).alias("categories"))
+    return per_link.where(F.size("splits") > 1)
+
+
+SPLIT_LEAKAGE_SQL = f"""
+WITH p AS ({STRATIFIED_SPLIT_SQL}),
+l AS (SELECT DISTINCT ON (article_id) article_id, link FROM articles)
+SELECT l.link, count(*) AS copies, list_sort(list(DISTINCT p.split)) AS splits,
+       list_sort(list(DISTINCT p.category)) AS categories
+FROM p JOIN l ON p.article_id = l.article_id
+GROUP BY l.link HAVING count(DISTINCT p.split) > 1
+"""
