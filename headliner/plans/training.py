@@ -301,7 +301,7 @@ def train_network(fit: Fitted, hidden: tuple[int, ...] = (64,), max_epochs: int
     for epoch in range(1, int(max_epochs) + 1):
         draws = S.draw_from_index(classes, ranked, "label", n_train, seed, epoch).persist(
             StorageLevel.MEMORY_AND_DISK)
-        mlp = M.network(num_features, num_classes, hidden, iterations, seed, batch_size, weights)
+        mlp = M.network(num_features, num_classes, hidden, iterations, seed, M.BLOCK_ROWS, weights)
         model = mlp.fit(draws)
         weights = model.weights
         train_loss, _ = _loss_and_accuracy(model.transform(draws),
