@@ -10,6 +10,7 @@ Null and empty texts have no ids and decode to no bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 from collections.abc import Callable
@@ -25,8 +26,8 @@ from headliner.sources.tables import read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Distinct pieces a task remembers. A full memory is emptied; results do not depend on it.
-REMEMBERED_PIECES = 400_000
+#: Distinct pieces a Python worker remembers. A full memory is emptied; results do not depend on it.
+REMEMBERED_PIECES = 600_000
 #: Longer pieces are folded with a heap, whose work does not grow with the square of the length.
 SHORT_PIECE = 64
 
@@ -44,16 +45,18 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
         return (whole,)
     if len(piece) > SHORT_PIECE:
         return _merge_long_piece(piece, ranks)
+    rank, none = ranks.get, len(ranks)
     parts = [piece[i:i + 1] for i in range(len(piece))]
-    none = len(ranks)
-    while len(parts) > 1:
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        best = min(pairs)
-        if best == none:
-            break
+    pairs = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (best := min(pairs)) != none:
         i = pairs.index(best)
-        parts[i:i + 2] = [parts[i] + parts[i + 1]]
-    return tuple(ranks[p] for p in parts)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+        if i < len(pairs):
+            pairs[i] = rank(parts[i] + parts[i + 1], none)
+    return tuple(map(ranks.__getitem__, parts))
 
 
 def _merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
@@ -100,15 +103,25 @@ class PieceIds(dict):
         return ids
 
 
+_REMEMBERED: dict[str, PieceIds] = {}
+
+
+def remembered(key: str, ranks: dict[bytes, int]) -> PieceIds:
+    """What this Python worker has encoded so far with the rank table named `key`."""
+    if key not in _REMEMBERED:
+        _REMEMBERED[key] = PieceIds(ranks)
+    return _REMEMBERED[key]
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable:
     """A column function from text to its list of ids."""
     shared = spark.sparkContext.broadcast(ranks)
-    state: dict[str, PieceIds] = {}  # one for each task, kept between its batches
+    key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         split = regex.compile(pattern).findall
-        pieces = state.setdefault("pieces", PieceIds(shared.value))
+        pieces = remembered(key, shared.value)
         offsets, parts = [0], []
         for text in texts:
             ids = pa.array(chain.from_iterable(map(pieces.__getitem__, split(text.as_py() or ""))),
