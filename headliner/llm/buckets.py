@@ -8,6 +8,7 @@ Spark shuffles those rows by bucket, and one call then sees all entries of a buc
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,3 +47,10 @@ def schema(*columns: str) -> str:
 def unpack(rows: pa.Table, column: str, kind: type | str) -> np.ndarray:
     """All entries of a packed column of a bucket, in the order of the rows."""
     return np.frombuffer(b"".join(rows[column].to_pylist()), dtype=kind)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the arrays worked out for one stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
