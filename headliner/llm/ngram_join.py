@@ -71,14 +71,21 @@ def size_classes(size: int, percent: int = PERCENT) -> list[int]:
 
 
 def range_codes(codes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """One code for each range of the set, equal for sets that agree in the whole range."""
+    """One code for each range of the set, equal for sets that agree in the whole range.
+
+    Two similar sets differ in at most t ranges. A set with more than t filled ranges therefore
+    agrees with every similar one in a filled range, and only other sets need their empty ranges.
+    """
     found = []
     for top in size_classes(len(codes), percent):
-        ranges = most_differences(top, percent) + 1
+        most = most_differences(top, percent)
+        ranges = most + 1 + (most + 7) // 8
         place = ((mix(codes) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         total = np.zeros(ranges, dtype=np.uint64)
         np.add.at(total, place.astype(np.int64), mix(codes + np.uint64(1)))
-        found.append(mix(total + mix(np.arange(ranges, dtype=np.uint64) + np.uint64(top << 20))))
+        filled = np.bincount(place.astype(np.int64), minlength=ranges) > 0
+        total = mix(total + mix(np.arange(ranges, dtype=np.uint64) + np.uint64(top << 20)))
+        found.append(total[filled] if np.count_nonzero(filled) > most else total)
     return np.concatenate(found)
 
 
@@ -102,32 +109,35 @@ class Node:
     codes: np.ndarray
     least: int
     most: int
-    whole: np.ndarray | None = None  # the set that ends here
+    whole: tuple[np.ndarray, int] | None = None  # the set that ends here, and its size
     below: dict[int, Node] = field(default_factory=dict)
 
 
 class PrefixTree:
-    """The sets of one class of linked documents."""
+    """The sets of one class of linked documents.
+
+    A set is an ascending array of codes, and a size that may also count codes no other set has.
+    """
 
     def __init__(self, percent: int = PERCENT):
         self.percent = percent
-        self.root = Node(np.zeros(0, np.uint64), 1 << 62, 0)
-        self.sets: list[np.ndarray] = []
-        self.hubs: list[np.ndarray] = []  # sets that linked lately, which often link again
+        self.root = Node(np.zeros(0, np.int64), 1 << 62, 0)
+        self.sets: list[tuple[np.ndarray, int]] = []
+        self.hubs: list[tuple[np.ndarray, int]] = []  # sets that linked lately, which often link again
 
-    def add(self, codes: np.ndarray) -> None:
-        self.sets.append(codes)
-        node, at, size = self.root, 0, len(codes)
+    def add(self, codes: np.ndarray, size: int) -> None:
+        self.sets.append((codes, size))
+        node, at = self.root, 0
         while True:
             node.least, node.most = min(node.least, size), max(node.most, size)
-            if at == size:
-                node.whole = codes
+            if at == len(codes):
+                node.whole = min(node.whole or (codes, size), (codes, size), key=lambda s: s[1])
                 return
             child = node.below.get(int(codes[at]))
             if child is None:
-                node.below[int(codes[at])] = Node(codes[at:], size, size, codes)
+                node.below[int(codes[at])] = Node(codes[at:], size, size, (codes, size))
                 return
-            run = min(len(child.codes), size - at)
+            run = min(len(child.codes), len(codes) - at)
             differ = np.flatnonzero(child.codes[:run] != codes[at:at + run])
             shared = int(differ[0]) if len(differ) else run
             if shared < len(child.codes):
@@ -138,50 +148,76 @@ class PrefixTree:
                 child = upper
             node, at = child, at + shared
 
-    def links(self, codes: np.ndarray) -> bool:
-        """Whether any set of the tree is similar enough to `codes`."""
-        n = len(codes)
-        for i, hub in enumerate(self.hubs):
-            if enough(overlap_of(codes, hub), n, len(hub), self.percent):
+    def links(self, codes: np.ndarray, size: int) -> bool:
+        """Whether any set of the tree is similar enough."""
+        for i, (hub, n) in enumerate(self.hubs):
+            if enough(overlap_of(codes, hub), size, n, self.percent):
                 self.hubs.insert(0, self.hubs.pop(i))
                 return True
         open_ = [(self.root, 0, 0)]
         while open_:
             node, depth, overlap = open_.pop()
+            left = len(codes)
             if len(node.codes):
                 overlap += overlap_of(codes, node.codes)
                 depth += len(node.codes)
-                left = n - int(np.searchsorted(codes, node.codes[-1], side="right"))
-            else:
-                left = n
-            if node.whole is not None and enough(overlap, n, len(node.whole), self.percent):
+                left -= int(np.searchsorted(codes, node.codes[-1], side="right"))
+            if node.whole is not None and enough(overlap, size, node.whole[1], self.percent):
                 self.hubs = [node.whole, *self.hubs[:HUBS - 1]]
                 return True
             reach = overlap + min(left, node.most - depth)
-            if enough(reach, n, max(node.least, reach), self.percent):
+            if enough(reach, size, max(node.least, reach), self.percent):
                 open_.extend((child, depth, overlap) for child in node.below.values())
         return False
 
 
 def linked_classes(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
-    """For each set, the place of the first set of its class of directly or indirectly linked ones."""
-    trees: list[tuple[PrefixTree, list[int]]] = []
-    for place, codes in enumerate(sets):
-        linked = [t for t in trees if t[0].links(codes)]
-        home = max(linked, key=lambda t: len(t[1]), default=None)
-        if home is None:
-            home = (PrefixTree(percent), [])
-            trees.append(home)
-        for tree in linked:
-            if tree is not home:
-                for other in tree[0].sets:
-                    home[0].add(other)
-                home[1].extend(tree[1])
-        trees = [t for t in trees if t is home or t not in linked]
-        home[0].add(codes)
-        home[1].append(place)
+    """For each set, the place of the first set of its class of directly or indirectly linked ones.
+
+    Codes are renumbered by how many sets hold them. Trees start with the most common codes, so they
+    share long beginnings. Two similar sets also share one of their rarest codes, so an index of
+    those tells which trees to search.
+    """
+    _, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    shared = np.count_nonzero(counts > 1)
+    ranked = np.split(rank[where], np.cumsum([len(s) for s in sets])[:-1])
+    trees: dict[int, tuple[PrefixTree, list[int]]] = {}
+    home_of = list(range(len(sets)))  # by place: the tree that took the set's tree in, or itself
+    holders: dict[int, set[int]] = {}
+
+    def tree_of(place: int) -> int:
+        while home_of[place] != place:
+            home_of[place] = place = home_of[home_of[place]]
+        return place
+
+    for place, codes in enumerate(ranked):
+        size = len(codes)
+        codes = np.sort(codes)
+        rare = codes[(percent * size + 99) // 100 - 1:]
+        codes, rare = codes[codes < shared], rare[rare < shared].tolist()
+        near = {tree_of(p) for code in rare for p in holders.get(code, ())}
+        linked = [t for t in sorted(near) if trees[t][0].links(codes, size)]
+        home = max(linked, key=lambda t: len(trees[t][1]), default=place)
+        tree, places = trees.setdefault(home, (PrefixTree(percent), []))
+        for other in linked:
+            if other != home:
+                gone, moved = trees.pop(other)
+                for codes_, size_ in gone.sets:
+                    tree.add(codes_, size_)
+                places.extend(moved)
+                home_of[other] = home
+        home_of[place] = home
+        tree.add(codes, size)
+        places.append(place)
+        for code in rare:
+            known = holders.setdefault(code, set())
+            if len(known) > 1:
+                known = holders[code] = {tree_of(p) for p in known}
+            known.add(home)
     first = [0] * len(sets)
-    for _, places in trees:
+    for _, places in trees.values():
         least = min(places)
         for p in places:
             first[p] = least
