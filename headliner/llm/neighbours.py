@@ -29,7 +29,7 @@ from headliner.session import ensure_checkpoint_dir
 from headliner.sources.tables import read_table
 
 NEAREST = 20
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 2_000
 SAMPLE_RECALL = 0.98
 PARTITIONS = 16
 GRAPH_LINKS = 10
