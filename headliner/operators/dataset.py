@@ -26,6 +26,8 @@ class PrepareConfig:
     consolidate_other: bool = True
     train_split_prop: float = 0.8
     random_seed: int = 42
+    #: Class of records without a taxonomy group; None leaves them without a class.
+    unlisted_class: str | None = None
 
 
 def labelled_articles(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConfig) -> DataFrame:
@@ -35,8 +37,9 @@ def labelled_articles(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConf
     recs = recs.withColumn("text", combine_text("headline", "short_description"))
     lab = L.label_category(recs, taxonomy, consolidate=cfg.consolidate_labels,
                            collapse=cfg.consolidate_other, keep=("performant",))
+    category = F.coalesce("label_category", F.lit(cfg.unlisted_class))
     return lab.select(KEY, F.col(KEY).cast("string").alias("row_id"), "text",
-                      F.col("label_category").alias("category"), "performant")
+                      category.alias("category"), "performant")
 
 
 def prepare_examples(articles: DataFrame, taxonomy: DataFrame, cfg: PrepareConfig = PrepareConfig(),

@@ -24,21 +24,24 @@ def largest_remainder(classes: DataFrame, class_col: str, n_col: str, target_col
                       out: str) -> DataFrame:
     """Allocate ``target`` places over classes in proportion to ``n``.
 
-    Each class gets ``floor(n / total * target)``; the places left go one each to
-    the largest fractional remainders, ties by class name in code-point order.
+    Each class gets ``n * target`` divided by ``total`` without its remainder; the places
+    left go one each to the largest remainders, ties by class name in code-point order.
+    All of it is whole numbers, so equal remainders are equal.
     ``classes`` holds one row per class and a constant ``target_col``.
     """
     everything = Window.partitionBy()
     total = F.sum(n_col).over(everything)
-    cont = F.when(total > 0, F.col(n_col) / total * F.col(target_col)).otherwise(F.lit(0.0))
-    d = classes.withColumn("_lr_cont", cont).withColumn("_lr_floor", F.floor("_lr_cont"))
-    d = d.withColumn("_lr_rem", F.col("_lr_cont") - F.col("_lr_floor"))
+    d = classes.withColumns({
+        "_lr_total": F.greatest(total, F.lit(1)).cast("decimal(38,0)"),
+        "_lr_share": F.col(n_col).cast("decimal(19,0)") * F.col(target_col).cast("decimal(18,0)")})
+    d = d.withColumns({"_lr_floor": F.expr("_lr_share div _lr_total"),
+                       "_lr_rem": F.col("_lr_share") % F.col("_lr_total")})
     d = d.withColumn("_lr_left", F.col(target_col) - F.sum("_lr_floor").over(everything))
     order = Window.orderBy(F.desc("_lr_rem"), F.col(class_col).asc_nulls_first())
     d = d.withColumn("_lr_pos", F.row_number().over(order))
     d = d.withColumn(out, (F.col("_lr_floor") + (F.col("_lr_pos") <= F.col("_lr_left")).cast("int"))
                      .cast("bigint"))
-    return d.drop("_lr_cont", "_lr_floor", "_lr_rem", "_lr_left", "_lr_pos")
+    return d.drop("_lr_total", "_lr_share", "_lr_floor", "_lr_rem", "_lr_left", "_lr_pos")
 
 
 def split_quotas(class_counts: DataFrame, class_col: str, train_prop: float) -> DataFrame:

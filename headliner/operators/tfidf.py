@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from headliner.functions.text import STOP_WORDS, ngrams, terms
 from headliner.operators.ranking import bounded_broadcast
 
-MAX_VOCABULARY = 1_000_000
 
 Keys = str | Sequence[str]
 
@@ -60,8 +59,6 @@ def fit_vocabulary(counts: DataFrame, min_df: int = 3, max_features: int | None
     if max_features is None:
         kept = stats
     else:
-        if max_features > MAX_VOCABULARY:
-            raise ValueError(f"max_features above {MAX_VOCABULARY} is not supported")
         kept = stats.orderBy(F.desc("term_freq"), F.col("term")).limit(int(max_features))
     by_term = Window.orderBy("term")
     return kept.select("term", (F.row_number().over(by_term) - 1).cast("int").alias("term_id"),

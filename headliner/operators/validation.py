@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headliner.functions.text import word_count
+from headliner.sources.tables import ARTICLE_COLUMNS
 
 KEY = "article_id"
 RULES = ("date_after_crawl", "no_date", "no_text", "unlisted_category")
@@ -17,7 +18,7 @@ def utc_day(ts_col: str) -> F.Column:
 
 
 def validate_articles(articles: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """One row per article id: status, sorted broken rules and the number of extra copies.
+    """One row per article id: the record, status, sorted broken rules and the number of extra copies.
 
     Rules: ``no_text`` (no word in headline or description), ``unlisted_category``
     (no exact taxonomy entry), ``no_date`` and ``date_after_crawl`` (publication day
@@ -25,14 +26,9 @@ def validate_articles(articles: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """
     recs = articles.groupBy(KEY).agg(
         (F.count(F.lit(1)) - 1).cast("bigint").alias("repeats"),
-        F.first("headline").alias("headline"),
-        F.first("short_description").alias("short_description"),
-        F.first("category").alias("category"),
-        F.first("date").alias("date"),
-        F.first("crawled_at").alias("crawled_at"),
-    )
+        *(F.first(c).alias(c) for c in ARTICLE_COLUMNS if c != KEY))
     listed = taxonomy.select(F.col("raw_category").alias("_listed"))
-    j = recs.join(F.broadcast(listed), F.col("category") == F.col("_listed"), "left")
+    j = recs.join(listed, F.col("category") == F.col("_listed"), "left")
     no_text = ((F.coalesce(word_count("headline"), F.lit(0)) == 0)
                & (F.coalesce(word_count("short_description"), F.lit(0)) == 0))
     checks = F.array(
@@ -43,4 +39,4 @@ def validate_articles(articles: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
     reasons = F.array_sort(F.filter(checks, lambda r: r.isNotNull()))
     status = F.when(F.size(reasons) == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    return j.select(KEY, status.alias("status"), reasons.alias("reasons"), "repeats")
+    return j.select(*ARTICLE_COLUMNS, status.alias("status"), reasons.alias("reasons"), "repeats")

@@ -35,8 +35,6 @@ def _final_valid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report(rows: DataFrame, names: DataFrame, group_cols: list[str],
             swap_roles: bool = False) -> DataFrame:
     metrics = E.class_metrics(E.confusion(rows, group_cols), group_cols, swap_roles=swap_roles)
-    if swap_roles:
-        metrics = metrics.withColumn("support", F.col("pred_n").cast("bigint"))
     return metrics.join(names, ["run_id", "label"], "left")
 
 

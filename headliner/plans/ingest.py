@@ -10,9 +10,10 @@ from headliner.plans.common import tables
 from headliner.session import work_path
 from headliner.sources import articles as SA
 from headliner.sources.stores import read_partition, write_partitioned
+from headliner.sources.tables import ARTICLES_SCHEMA
 
 VALIDATION_SCHEMA = T.StructType([
-    T.StructField("article_id", T.LongType()),
+    *ARTICLES_SCHEMA.fields,
     T.StructField("reasons", T.ArrayType(T.StringType())),
     T.StructField("repeats", T.LongType()),
     T.StructField("status", T.StringType()),

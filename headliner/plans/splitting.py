@@ -160,19 +160,19 @@ def _draw(seed: int, purpose: str, key: str) -> str:
 _SPLIT = f"""
 cnt AS (SELECT category, count(*) AS n FROM lab GROUP BY category),
 tot AS (SELECT sum(n) AS nn, CAST(ceil((1 - 0.8::DOUBLE) * sum(n)) AS BIGINT) AS h FROM cnt),
-a1 AS (SELECT c.category, c.n, t.h, t.nn - t.h AS tt, c.n / t.nn * (t.nn - t.h) AS cont
-       FROM cnt c, tot t),
-a2 AS (SELECT *, tt - sum(floor(cont)) OVER () AS leftover,
-              row_number() OVER (ORDER BY cont - floor(cont) DESC, category) AS pos FROM a1),
-q1 AS (SELECT category, n, h, CAST(floor(cont) + CASE WHEN pos <= leftover THEN 1 ELSE 0 END AS BIGINT)
+a1 AS (SELECT c.category, c.n, t.h, t.nn - t.h AS tt, (c.n * (t.nn - t.h)) // t.nn AS whole,
+              (c.n * (t.nn - t.h)) % t.nn AS rest FROM cnt c, tot t),
+a2 AS (SELECT *, tt - sum(whole) OVER () AS leftover,
+              row_number() OVER (ORDER BY rest DESC, category) AS pos FROM a1),
+q1 AS (SELECT category, n, h, CAST(whole + CASE WHEN pos <= leftover THEN 1 ELSE 0 END AS BIGINT)
                 AS train FROM a2),
 b1 AS (SELECT *, n - train AS hold, h - CAST(ceil(h / 2.0) AS BIGINT) AS v FROM q1),
-b2 AS (SELECT *, CASE WHEN sum(hold) OVER () > 0 THEN hold / sum(hold) OVER () * v ELSE 0 END AS cont
-       FROM b1),
-b3 AS (SELECT *, v - sum(floor(cont)) OVER () AS leftover,
-              row_number() OVER (ORDER BY cont - floor(cont) DESC, category) AS pos FROM b2),
+b2 AS (SELECT *, (hold * v) // greatest(sum(hold) OVER (), 1) AS whole,
+              (hold * v) % greatest(sum(hold) OVER (), 1) AS rest FROM b1),
+b3 AS (SELECT *, v - sum(whole) OVER () AS leftover,
+              row_number() OVER (ORDER BY rest DESC, category) AS pos FROM b2),
 quota AS (SELECT category, train,
-                 CAST(floor(cont) + CASE WHEN pos <= leftover THEN 1 ELSE 0 END AS BIGINT) AS valid
+                 CAST(whole + CASE WHEN pos <= leftover THEN 1 ELSE 0 END AS BIGINT) AS valid
           FROM b3),
 ranked AS (SELECT l.article_id, l.category,
                   row_number() OVER (PARTITION BY l.category

@@ -23,7 +23,8 @@ def _data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="headliner-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app="headliner-tests", shuffle_partitions=8,
+                            conf={"spark.driver.memory": "12g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="headliner-test-"))
     yield session
