@@ -40,10 +40,14 @@ def read_articles_json(spark: SparkSession, path: str, quarantine_path: str | No
 
 def ingest_article_archives(spark: SparkSession, path: str, quarantine_path: str | None = None
                             ) -> DataFrame:
-    """Records of every JSON Lines member of every zip archive under ``path``."""
+    """Records of every JSON Lines member of every zip archive under ``path``.
+
+    Unparsable lines are always kept: under ``quarantine_path``, or else in a new folder under
+    ``headliner/archive_quarantine`` in the checkpoint folder.
+    """
     records, quarantine = SA.read_zipped_articles(spark, path)
-    if quarantine_path:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("overwrite").parquet(
+        quarantine_path or work_path(spark, "archive_quarantine"))
     return records
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -58,16 +60,19 @@ ZIP_LINES_SCHEMA = T.StructType([
 ])
 
 
-def _member_lines(data: bytes) -> list[str]:
-    text = data.decode("utf-8")
-    pieces = text.split("\n")
-    if pieces and pieces[-1] == "":
-        pieces.pop()
-    return [p[:-1] if p.endswith("\r") else p for p in pieces]
+#: Lines of a member that are unpacked at a time.
+MEMBER_LINES = 10_000
+
+
+def _member_lines(member: IO[bytes]) -> Iterator[list[str]]:
+    """The lines of an open member without their line ends, a bounded number at a time."""
+    lines = io.TextIOWrapper(member, encoding="utf-8", newline="\n")
+    while some := list(islice(lines, MEMBER_LINES)):
+        yield [x.removesuffix("\n").removesuffix("\r") for x in some]
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Expand each archive (path, content) into its members' lines, one batch per member."""
+    """Expand each archive (path, content) into its members' lines, in batches of bounded length."""
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
@@ -77,14 +82,13 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    lines = _member_lines(zf.read(info))
-                    if not lines:
-                        continue
-                    yield pa.RecordBatch.from_pydict(
-                        {"archive": [archive] * len(lines), "member": [info.filename] * len(lines),
-                         "line": lines},
-                        schema=pa.schema([("archive", pa.string()), ("member", pa.string()),
-                                          ("line", pa.string())]))
+                    with zf.open(info) as member:
+                        for lines in _member_lines(member):
+                            yield pa.RecordBatch.from_pydict(
+                                {"archive": [archive] * len(lines),
+                                 "member": [info.filename] * len(lines), "line": lines},
+                                schema=pa.schema([("archive", pa.string()), ("member", pa.string()),
+                                                  ("line", pa.string())]))
 
 
 def read_zipped_articles(spark: SparkSession, path: str, glob: str = "*.zip",
