@@ -1,6 +1,6 @@
 """Byte-level byte pair encoding and decoding with a given rank file.
 
-A text is cut by a split pattern. Each distinct piece is encoded once per task: its bytes are
+A text is cut by a split pattern. A Python worker encodes each distinct piece once: its bytes are
 folded by always joining the neighbouring pair of the lowest rank. Decoding looks up each id's
 bytes and joins them, so it returns exactly the encoded bytes.
 
@@ -13,10 +13,12 @@ import base64
 import hashlib
 import heapq
 import os
+from array import array
 from collections.abc import Callable
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,13 @@ from headliner.sources.tables import read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Distinct pieces a Python worker remembers. A full memory is emptied; results do not depend on it.
-REMEMBERED_PIECES = 600_000
+#: Runs of non-spaces with the space before them, and runs of spaces. No piece crosses their ends.
+RUN_PATTERN = r" ?\S+|\s+(?!\S)|\s+"
+#: Distinct runs a Python worker remembers, and their greatest length. A full memory is emptied;
+#: results do not depend on it.
+REMEMBERED_RUNS = 500_000
+REMEMBERED_LENGTH = 100
+ID_BYTES = 4
 #: Longer pieces are folded with a heap, whose work does not grow with the square of the length.
 SHORT_PIECE = 64
 
@@ -89,61 +96,69 @@ def _merge_long_piece(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     return tuple(ids)
 
 
-class PieceIds(dict):
-    """Ids of the distinct pieces met so far, worked out when first asked for."""
+class RememberedIds(dict):
+    """Ids, as packed 32-bit integers, of the runs met so far, worked out when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        ids = self[piece] = merge_piece(piece.encode("utf-8"), self.ranks)
+        self.split = regex.compile(SPLIT_PATTERN).findall
+
+    def __missing__(self, run: str) -> bytes:
+        pieces = self.split(run)
+        if len(pieces) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            ids = array("i", merge_piece(run.encode("utf-8"), self.ranks)).tobytes()
+        if len(run) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_RUNS:
+                self.clear()
+            self[run] = ids
         return ids
 
 
-_REMEMBERED: dict[str, PieceIds] = {}
+_REMEMBERED: dict[str, RememberedIds] = {}
 
 
-def remembered(key: str, ranks: dict[bytes, int]) -> PieceIds:
+def remembered(key: str, ranks: dict[bytes, int]) -> RememberedIds:
     """What this Python worker has encoded so far with the rank table named `key`."""
     if key not in _REMEMBERED:
-        _REMEMBERED[key] = PieceIds(ranks)
+        _REMEMBERED[key] = RememberedIds(ranks)
     return _REMEMBERED[key]
 
 
-def encoder(spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable:
+def encoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable:
     """A column function from text to its list of ids."""
     shared = spark.sparkContext.broadcast(ranks)
     key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
-        pieces = remembered(key, shared.value)
-        offsets, parts = [0], []
-        for text in texts:
-            ids = pa.array(chain.from_iterable(map(pieces.__getitem__, split(text.as_py() or ""))),
-                           pa.int32())
-            parts.append(ids)
-            offsets.append(offsets[-1] + len(ids))
-        values = pa.concat_arrays(parts) if parts else pa.array([], pa.int32())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        runs = regex.compile(RUN_PATTERN).findall
+        ids_of = remembered(key, shared.value).__getitem__
+        packed = [b"".join(map(ids_of, runs(text.as_py() or ""))) for text in texts]
+        offsets = np.cumsum([0, *map(len, packed)]) // ID_BYTES
+        ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]),
+                                    [None, pa.py_buffer(b"".join(packed))])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    return encode
+    # Spark repeats a deterministic function for every column that uses its result.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, ranks: dict[bytes, int]) -> Callable:
     """A column function from a list of ids to the bytes they stand for."""
-    shared = spark.sparkContext.broadcast([piece for piece, _ in
-                                           sorted(ranks.items(), key=lambda x: x[1])])
+    shared = spark.sparkContext.broadcast(sorted(ranks, key=ranks.__getitem__))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        piece = shared.value.__getitem__
-        return pa.array([b"".join(map(piece, x.values.to_numpy().tolist() if x.is_valid else []))
-                         for x in ids], pa.binary())
+        pieces = pa.array(shared.value, pa.binary()).take(ids.flatten())
+        if not len(pieces):
+            return pa.array([b""] * len(ids), pa.binary())
+        _, ends, data = pieces.buffers()
+        rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        offsets = np.frombuffer(ends, np.int32)[rows]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
 
     return decode
 
