@@ -8,18 +8,17 @@ under the job's work folder.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headliner.functions.text import STOP_WORDS, argmax
+from headliner.functions.text import STOP_WORDS
 from headliner.operators import evaluation as E
 from headliner.operators import models as M
+from headliner.operators import network as N
 from headliner.operators import sampling as S
 from headliner.operators import tfidf as TF
 from headliner.operators.dataset import PrepareConfig
@@ -83,8 +82,15 @@ def build_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("row_id", "split", "term_id", "weight")
 
 
-def _train_vectors(fit: Fitted) -> DataFrame:
+#: Most rows the boosted trees are fitted on. Their trainer holds a dense binned copy of its rows
+#: for each class, about 5 KB a row with 5,000 terms. Every article is still scored.
+TREE_ROWS = 1_000_000
+
+
+def _train_vectors(fit: Fitted, most: int | None = None) -> DataFrame:
     train = fit.examples.where(F.col("split") == "train").select("row_id", "text", "label")
+    if most is not None:
+        train = _bounded(train, most)
     return M.vectors(train, fit.vocabulary).select("row_id", "label", M.FEATURES).persist(
         StorageLevel.MEMORY_AND_DISK)
 
@@ -111,8 +117,8 @@ def tree_parallelism(spark: SparkSession, per_fit_mb: int = 512, most: int = 8)
     return max(2, min(int(most), int(mb // per_fit_mb)))
 
 
-def _fit_trees(fit: Fitted, rounds: int, depth: int, seed: int):
-    train = _train_vectors(fit)
+def _fit_trees(fit: Fitted, rounds: int, depth: int, seed: int, most: int = TREE_ROWS):
+    train = _train_vectors(fit, most)
     model = M.fit_boosted_trees(train, rounds=rounds, depth=depth, seed=seed,
                                 parallelism=tree_parallelism(train.sparkSession))
     train.unpersist()
@@ -196,16 +202,20 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         after.select("row_id", F.col("predicted").alias("prediction_after")), "row_id")
 
 
-def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct article outside the train split with the saved logistic bundle.
+def score_new_articles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every distinct article outside the train split with a saved model bundle.
 
-    Articles with a null text are scored as an all-zero feature vector.
+    Without ``model_path`` the logistic baseline is fitted and saved first. Articles with a
+    null text are scored as an all-zero feature vector.
     """
-    fit = fit_on_train(spark, data_dir)
-    path = f"{fit.path}/logistic"
-    M.save_bundle(path, _fit_logistic(fit), fit.vocabulary, fit.labels)
-    model, _, labels = M.load_bundle(spark, path)
-    unseen = fit.examples.where(F.col("split") != "train").select("row_id", "text")
+    if model_path is None:
+        fit = fit_on_train(spark, data_dir)
+        examples, model_path = fit.examples, f"{fit.path}/logistic"
+        M.save_bundle(model_path, _fit_logistic(fit), fit.vocabulary, fit.labels)
+    else:
+        examples, _, _ = prepared(spark, data_dir)
+    model, _, labels = M.load_bundle(spark, model_path)
+    unseen = examples.where(F.col("split") != "train").select("row_id", "text")
     pred = M.predictions(model, unseen, labels, ["row_id"])
     return pred.select(F.col("row_id").cast("bigint").alias("article_id"), "predicted",
                        F.col("probability").alias("score"))
@@ -251,113 +261,104 @@ FROM raw
 
 @dataclass
 class NetworkRun:
-    """Per-epoch history, the folder of the best model and the prepared data it used."""
+    """Per-epoch history, the folder of the best model and its predictions of train and valid."""
 
     history: DataFrame
     best_model_path: str
-    fit: Fitted
-
-
-def _loss_and_accuracy(scored: DataFrame, batch: F.Column) -> tuple[float, float]:
-    """(mean of batch-mean cross-entropies, accuracy) of scored rows with ``logits``."""
-    rows = E.row_losses(M.logits(scored), "logits", "label")
-    rows = rows.select(batch.alias("_batch"), "loss",
-                       (argmax("logits") == F.col("label")).cast("int").alias("_hit"))
-    per_batch = rows.groupBy("_batch").agg(F.avg("loss").alias("_l"), F.sum("_hit").alias("_h"),
-                                           F.count(F.lit(1)).alias("_n"))
-    r = per_batch.agg(F.avg("_l"), F.sum("_h") / F.sum("_n")).first()
-    return float(r[0]), float(r[1])
-
-
-def train_network(fit: Fitted, hidden: tuple[int, ...] = (64,), max_epochs: int = 10,
-                  patience: int = 5, balance: float = 0.3, iterations: int = 10,
-                  batch_size: int = 128, seed: int = 42) -> NetworkRun:
-    """Train epoch by epoch with class-balanced resampling and early stopping.
-
-    Each epoch draws as many train rows as there are, with replacement (class c
-    with probability proportional to n_c^(1-balance)), continues fitting from the
-    previous weights, then scores the draws and the valid split. Losses are the
-    mean of batch means, batches of ``batch_size`` in draw order (train) and key
-    order (valid). Only a strictly lower valid loss improves; training stops
-    when the epochs since the last improvement equal ``patience``. The best
-    epoch's model is saved as a bundle.
+    scored: DataFrame
+
+
+def _bounded(rows: DataFrame, most: int, seed: int = 42) -> DataFrame:
+    """``rows``, or about ``most`` of them drawn in proportion from each class."""
+    n = rows.count()
+    return rows if n <= most else S.sample_per_class(rows, "label", "row_id", most / n, seed, "fit")
+
+
+def network_rows(fit: Fitted) -> DataFrame:
+    """Save and return the sparse features of all examples; valid rows have their ``position``."""
+    rows = N.sparse_columns(M.vectors(fit.examples.select("row_id", "split", "label", "text"),
+                                      fit.vocabulary).select("row_id", "split", "label", M.FEATURES))
+    rows.write.mode("overwrite").partitionBy("split").parquet(f"{fit.path}/network_rows")
+    saved = fit.examples.sparkSession.read.parquet(f"{fit.path}/network_rows")
+    valid = saved.where("split = 'valid'").select("row_id", F.col("row_id").cast("bigint").alias("_key"))
+    places = S.assign_batches(valid, [], "_key").select("row_id", "position")
+    return saved.join(places, "row_id", "left")
+
+
+def train_network(fit: Fitted, settings: N.NetworkSettings = N.NetworkSettings(), patience: int = 5,
+                  rows: DataFrame | None = None, path: str | None = None,
+                  fit_rows: int = N.FIT_ROWS) -> NetworkRun:
+    """Train with class-balanced resampling and early stopping, and save the best epoch's model.
+
+    At most about ``fit_rows`` train rows are used to fit, drawn from each class in proportion;
+    every valid row counts for the validation loss. Losses are means of batch means. ``rows``
+    is an earlier result of :func:`network_rows` for the same ``fit``.
     """
     spark = fit.examples.sparkSession
-    num_features = fit.vocabulary.count()
-    num_classes = fit.labels.count()
-    train = fit.examples.where(F.col("split") == "train").select("row_id", "text", "label")
-    train = M.vectors(train, fit.vocabulary).select("row_id", "label", M.FEATURES).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    valid = fit.examples.where(F.col("split") == "valid").select(
-        F.col("row_id").cast("bigint").alias("_key"), "row_id", "text", "label")
-    valid = S.assign_batches(valid, [], "_key", batch_size).select("row_id", "label", "batch", "text")
-    valid = M.vectors(valid, fit.vocabulary).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
-    classes, ranked = S.resample_index(train, "label", "row_id", balance, seed)
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    n_train = train.count()
-    history: list[tuple] = []
-    weights, best_loss, best_epoch, since = None, math.inf, 0, 0
-    best_path = f"{fit.path}/network"
-    for epoch in range(1, int(max_epochs) + 1):
-        draws = S.draw_from_index(classes, ranked, "label", n_train, seed, epoch).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        mlp = M.network(num_features, num_classes, hidden, iterations, seed, M.BLOCK_ROWS, weights)
-        model = mlp.fit(draws)
-        weights = model.weights
-        train_loss, _ = _loss_and_accuracy(model.transform(draws),
-                                           F.floor(F.col("draw") / F.lit(int(batch_size))))
-        val_loss, val_acc = _loss_and_accuracy(model.transform(valid), F.col("batch"))
-        draws.unpersist()
-        improved = val_loss < best_loss
-        if improved:
-            best_loss, best_epoch, since = val_loss, epoch, 0
-            M.save_bundle(best_path, M.with_classifier(vectorizer(fit.vocabulary), model),
-                          fit.vocabulary, fit.labels)
-        else:
-            since += 1
-        history.append((epoch, train_loss, val_loss, val_acc))
-        if since == patience:
-            break
-    for frame in (train, valid, ranked, classes):
-        frame.unpersist()
-    rows = [(e, tl, vl, va, e == best_epoch) for e, tl, vl, va in history]
-    hist = spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double, "
-                                       "val_accuracy double, is_best boolean")
-    hist.write.mode("overwrite").parquet(f"{fit.path}/network_history")
-    stopped = len(history) < max_epochs or since == patience
-    best_row = next(r for r in history if r[0] == best_epoch)
-    summary = spark.createDataFrame(
-        [(len(history), best_epoch, best_row[2], best_row[3], stopped)],
-        "epochs int, best_epoch int, best_val_loss double, best_val_accuracy double, "
-        "stopped_early boolean")
-    summary.write.mode("overwrite").parquet(f"{fit.path}/network_summary")
-    return NetworkRun(spark.read.parquet(f"{fit.path}/network_history"), best_path, fit)
+    path = path or f"{fit.path}/network"
+    rows = network_rows(fit) if rows is None else rows
+    width, classes = fit.vocabulary.count(), fit.labels.count()
+    sample = _bounded(rows.where("split = 'train'").drop("position"), fit_rows, settings.seed)
+    epochs = {r["epoch"]: r for r in N.fit_epochs(sample, width, classes, settings).collect()}
+    valid = N.score_epochs(rows.where("split = 'valid'"), {e: r["weights"] for e, r in epochs.items()},
+                           width)
+    batches = valid.groupBy("epoch", F.floor(F.col("position") / settings.batch_size)).agg(
+        F.avg("loss").alias("loss"), F.count(F.lit(1)).alias("n"),
+        F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("hits"))
+    measured = batches.groupBy("epoch").agg(F.avg("loss").alias("loss"),
+                                            (F.sum("hits") / F.sum("n")).alias("accuracy"))
+    measured = measured.orderBy("epoch").collect()
+    last, best = N.stopping_point([r["loss"] for r in measured], patience)
+    history = [(r["epoch"], epochs[r["epoch"]]["train_loss"], r["loss"], r["accuracy"],
+                r["epoch"] == best) for r in measured[:last]]
+    spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, "
+                                   "val_accuracy double, is_best boolean") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
+    spark.createDataFrame([(last, best, *history[best - 1][2:4], last - best == patience)],
+                          "epochs int, best_epoch int, best_val_loss double, "
+                          "best_val_accuracy double, stopped_early boolean") \
+        .write.mode("overwrite").parquet(f"{path}/summary")
+    weights = epochs[best]["weights"]
+    spark.createDataFrame([(best, weights)], "epoch int, weights binary") \
+        .write.mode("overwrite").parquet(f"{path}/weights")
+    fit.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+    stores.write_label_dictionary(fit.labels, f"{path}/labels")
+    scored = N.score_epochs(rows.where("split <> 'test'"), {best: weights}, width)
+    return NetworkRun(spark.read.parquet(f"{path}/history"), path, scored)
+
+
+def network_predictions(examples: DataFrame, path: str) -> DataFrame:
+    """``row_id``, ``label``, ``prediction`` and ``loss`` of labelled texts under a saved network."""
+    spark = examples.sparkSession
+    vocabulary = spark.read.schema(M.VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
+    best = spark.read.parquet(f"{path}/weights").first()
+    rows = M.vectors(examples.select("row_id", "label", "text"), vocabulary)
+    rows = N.sparse_columns(rows.select("row_id", "label", M.FEATURES))
+    return N.score_epochs(rows, {best["epoch"]: best["weights"]}, vocabulary.count())
 
 
 def train_neural_classifier(spark: SparkSession, data_dir: str, max_epochs: int = 10,
                             patience: int = 5) -> DataFrame:
     """Per-epoch losses, validation accuracy and the best epoch of the network trainer."""
-    run = train_network(fit_on_train(spark, data_dir), max_epochs=max_epochs, patience=patience)
+    run = train_network(fit_on_train(spark, data_dir), N.NetworkSettings(epochs=max_epochs), patience)
     return run.history.select("epoch", "train_loss", "val_loss", "val_accuracy", "is_best")
 
 
-def evaluate_test_split(spark: SparkSession, data_dir: str, max_epochs: int = 10,
-                        patience: int = 5) -> DataFrame:
-    """Per-class precision, recall, F1 and support of the best network on the test split,
-    with accuracy, macro and weighted average rows."""
-    run = train_network(fit_on_train(spark, data_dir), max_epochs=max_epochs, patience=patience)
-    model, _, labels = M.load_bundle(spark, run.best_model_path)
-    test = run.fit.examples.where(F.col("split") == "test").select("row_id", "text", "label")
-    pred = model.transform(test).select(F.lit("test").alias("split"), "label",
-                                        F.col("prediction").cast("int").alias("prediction"))
+def evaluate_test_split(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per-class precision, recall, F1 and support of a saved network on the test split,
+    with accuracy, macro and weighted average rows.
+
+    Without ``model_path`` a network is trained and saved first.
+    """
+    if model_path is None:
+        fit = fit_on_train(spark, data_dir)
+        examples, model_path = fit.examples, train_network(fit).best_model_path
+    else:
+        examples, _, _ = prepared(spark, data_dir)
+    labels = stores.read_label_dictionary(spark, f"{model_path}/labels")
+    pred = network_predictions(examples.where("split = 'test'"), model_path) \
+        .withColumn("split", F.lit("test"))
     metrics = E.class_metrics(E.confusion(pred, ["split"]), ["split"])
     named = metrics.join(F.broadcast(labels), "label", "left")
     report = E.report_averages(named, ["split"])
     return report.select("category", "precision", "recall", "f1", "support")
-
-
-def load_network(path: str) -> MultilayerPerceptronClassificationModel:
-    """The classifier stage of a saved network bundle."""
-    from pyspark.ml import PipelineModel
-
-    return PipelineModel.load(f"{path}/model").stages[-1]

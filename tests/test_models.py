@@ -4,7 +4,6 @@ class, bundles reload to the same predictions, and the trainer stops where the r
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
 import pytest
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from headliner.operators import evaluation as E
 from headliner.operators import models as M
+from headliner.operators import network as N
 from headliner.operators import sequences as SQ
 from headliner.operators import tfidf as TF
 from headliner.plans import training as P
@@ -126,15 +126,38 @@ def test_subword_ids_equal_the_tokenizer(spark, sf0001):
                                          tok.get_vocab_size() + 2]
 
 
-def test_network_stops_where_the_rule_says(spark, sf0001):
-    fit = P.fit_on_train(spark, sf0001)
-    run = P.train_network(fit, max_epochs=4, patience=1, iterations=3)
+def test_network_stops_where_the_rule_says(spark, fitted):
+    run = P.train_network(fitted, N.NetworkSettings(epochs=12, learning_rate=0.02), patience=1)
     hist = run.history.orderBy("epoch").collect()
     assert [r.epoch for r in hist] == list(range(1, len(hist) + 1))
     assert sum(r.is_best for r in hist) == 1
     losses = spark.createDataFrame([("r", r.epoch, r.val_loss) for r in hist],
                                    "run_id string, epoch int, val_loss double")
     stop = E.early_stopping(losses, patience=1).first()
-    assert stop.last_epoch == len(hist)
-    assert next(r.epoch for r in hist if r.is_best) == stop.best_epoch
-    assert os.path.isdir(run.best_model_path.replace("file:", "") + "/model")
+    assert stop.last_epoch == len(hist) < 12
+    best = next(r for r in hist if r.is_best)
+    assert best.epoch == stop.best_epoch and best.val_accuracy > _majority_share(fitted)
+    valid = fitted.examples.where("split = 'valid'")
+    again = P.network_predictions(valid, run.best_model_path)
+    hits = again.where("prediction = label").count()
+    assert again.count() == valid.count() and hits == round(best.val_accuracy * valid.count())
+
+
+def test_saved_models_score_without_fitting(spark, sf0001, monkeypatch):
+    fit = P.fit_on_train(spark, sf0001)
+    network = P.train_network(fit, N.NetworkSettings(epochs=2)).best_model_path
+    M.save_bundle(f"{fit.path}/saved", P._fit_logistic(fit), fit.vocabulary, fit.labels)
+    monkeypatch.setattr(P, "fit_examples", None)
+    scores = P.score_new_articles(spark, sf0001, f"{fit.path}/saved")
+    assert scores.count() == fit.examples.where("split <> 'train'").count()
+    report = P.evaluate_test_split(spark, sf0001, network)
+    classes = report.where("category NOT IN ('accuracy', 'macro avg', 'weighted avg')")
+    assert classes.agg(F.sum("support")).first()[0] == fit.examples.where("split = 'test'").count()
+
+
+def test_fits_use_a_bounded_share_of_each_class(spark, fitted):
+    train = fitted.examples.where("split = 'train'")
+    n = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    got = {r.label: r["count"] for r in P._bounded(train, 500).groupBy("label").count().collect()}
+    share = 500 / sum(n.values())
+    assert all(abs(got.get(k, 0) - share * v) <= 0.5 for k, v in n.items())
