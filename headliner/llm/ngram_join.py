@@ -3,11 +3,12 @@
 1. Each text becomes its set of n-gram codes in one global order. Texts with equal sets are one
    set from here on.
 2. Sets of Jaccard similarity s differ in few codes, at most t. The codes are dealt to t + 1 ranges
-   by a hash, so two such sets agree in at least one whole range. Sets that share a range are
+   by a hash, so two such sets agree in at least one whole range. Sets too short to fill their
+   ranges also meet by their first n-grams. Sets that share a range or such an n-gram are
    candidates; only a link to the smallest of them is kept, never all pairs.
-3. The sets of a group of candidates go into prefix trees, one for each class of linked sets. A
-   search walks shared beginnings once, adds up the overlap and leaves a branch as soon as the
-   codes left on both sides cannot reach the threshold. Linked trees are joined.
+3. The sets of a group of candidates of about one size go into prefix trees, one for each class of
+   linked sets. A search walks shared beginnings once, adds up the overlap and leaves a branch as
+   soon as the codes left on both sides cannot reach the threshold. Linked trees are joined.
 4. Groups of more than `BLOCK_SETS` sets are searched block against block in separate tasks, and
    the classes found there are joined afterwards. No link is lost.
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headliner.llm.buckets import bucket_count, pack, schema, unpack
+from headliner.llm.buckets import bucket_count, pack, schema, small_batches, unpack
 from headliner.llm.components import connected_components
 from headliner.llm.words import coded_texts, mix, run_codes
 from headliner.session import ensure_checkpoint_dir
@@ -35,6 +36,10 @@ from headliner.sources.tables import read_table
 NGRAM_WORDS = 3
 PERCENT = 90
 BLOCK_SETS = 4_000
+#: Bytes of range and set codes that candidates are found by. Two codes that agree in these by chance
+#: only put unlike sets into one group, where the search tells them apart.
+RANGE_BYTES = 6
+SET_BYTES = 6
 #: Sets of a tree that are compared directly before the tree is searched.
 HUBS = 8
 #: Sets of up to this many are searched together with other small groups in one call.
@@ -71,12 +76,14 @@ def size_classes(size: int, percent: int = PERCENT) -> list[int]:
 
 
 def range_codes(codes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """One code for each range of the set, equal for sets that agree in the whole range.
+    """Codes of which any two similar sets share at least one.
 
-    Two similar sets differ in at most t ranges. A set with more than t filled ranges therefore
-    agrees with every similar one in a filled range, and only other sets need their empty ranges.
+    There is one for each filled range, equal for sets that agree in the whole range. Similar sets
+    differ in at most t ranges, so a set with more than t filled ones agrees with every similar set
+    in one of them. A set with fewer also gives its first n-grams in the common order, as many as
+    any similar set may lack and one more, and two similar sets share one of those.
     """
-    found = []
+    found, sparse = [], False
     for top in size_classes(len(codes), percent):
         most = most_differences(top, percent)
         ranges = most + 1 + (most + 7) // 8
@@ -85,10 +92,26 @@ def range_codes(codes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         np.add.at(total, place.astype(np.int64), mix(codes + np.uint64(1)))
         filled = np.bincount(place.astype(np.int64), minlength=ranges) > 0
         total = mix(total + mix(np.arange(ranges, dtype=np.uint64) + np.uint64(top << 20)))
-        found.append(total[filled] if np.count_nonzero(filled) > most else total)
+        found.append(total[filled])
+        sparse |= np.count_nonzero(filled) <= most
+    if sparse:
+        least_shared = (percent * len(codes) + 99) // 100
+        found.append(mix(codes[:len(codes) - least_shared + 1] + np.uint64(2)))
     return np.concatenate(found)
 
 
+def low_bytes(codes: np.ndarray, width: int) -> np.ndarray:
+    """The lowest `width` bytes of each 64-bit code, as a row each."""
+    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def from_low_bytes(packed: np.ndarray, width: int) -> np.ndarray:
+    """The numbers that rows of `width` bytes stand for."""
+    whole = np.zeros((len(packed) // width, 8), np.uint8)
+    whole[:, :width] = packed.reshape(-1, width)
+    return whole.view("<i8").ravel()
+
+
 def enough(overlap: int, a: int, b: int, percent: int = PERCENT) -> bool:
     return 100 * overlap >= percent * (a + b - overlap)
 
@@ -232,27 +255,32 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = PERC
     """(doc_id, n_shingles, component_id) of each row of `docs` (doc_id, text)."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    buckets = bucket_count(docs, bytes_per_entry=30.0)
+    # A text gives more ranges the less similar its partners may be.
+    buckets = bucket_count(docs, bytes_per_entry=200.0 / max(1, 100 - percent))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), int(set_code(s).view(np.int64)) if len(s) else None)
-                     for s in _sets(batch, n)]
+            found = [(len(s), int(set_code(s).view(np.int64)) if len(s) else None,
+                      size_classes(len(s), percent)) for s in _sets(batch, n)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([x for x, _ in found], pa.int64()),
-                 pa.array([c for _, c in found], pa.int64())], ["doc_id", "n_shingles", "code"])
+                [batch["doc_id"], pa.array([f[0] for f in found], pa.int64()),
+                 pa.array([f[1] for f in found], pa.int64()),
+                 pa.array([f[2] for f in found], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "code", "sizes"])
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             unique = {int(set_code(s)): s for s in _sets(batch, n) if len(s)}
             if unique:
                 found = [range_codes(s, percent) for s in unique.values()]
                 keys = np.concatenate(found)
                 owner = np.repeat(np.array(list(unique), np.uint64), [len(f) for f in found])
-                yield pack(keys, buckets, {"range": keys, "owner": owner})
+                yield pack(keys, buckets, {"range": low_bytes(keys // np.uint64(buckets), RANGE_BYTES),
+                                           "owner": low_bytes(owner, SET_BYTES)})
 
     def candidates(rows: pa.Table) -> pa.Table:
-        key, owner = unpack(rows, "range", np.uint64), unpack(rows, "owner", np.int64)
+        key = from_low_bytes(unpack(rows, "range", np.uint8), RANGE_BYTES)
+        owner = from_low_bytes(unpack(rows, "owner", np.uint8), SET_BYTES)
         order = np.lexsort((owner, key))
         key, owner = key[order], owner[order]
         first = np.concatenate(([True], key[1:] != key[:-1]))
@@ -260,35 +288,41 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = PERC
         links = np.unique(np.column_stack([least, owner])[least != owner], axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    described = docs.mapInArrow(describe, "doc_id long, n_shingles long, code long").checkpoint()
+    described = docs.mapInArrow(describe, "doc_id long, n_shingles long, code long, sizes array<long>").checkpoint()
     near = connected_components(
         docs.mapInArrow(ranges, schema("range", "owner")).groupBy("bucket")
-        .applyInArrow(candidates, "a long, b long")).checkpoint()
-
-    # One document stands for each set. Groups of candidates are cut into blocks that meet pairwise.
-    blocks = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
-    batches = max(1, near.count() // BATCH_SETS)
-    members = described.where("code IS NOT NULL").groupBy(F.col("code").alias("node")) \
-        .agg(F.min("doc_id").alias("doc_id")).join(near, "node").join(blocks, "component") \
+        .applyInArrow(candidates, "a long, b long")).withColumnRenamed("node", "short").checkpoint()
+
+    # One document stands for each set. Candidates meet only within a class of sizes, and larger
+    # groups are cut into blocks that meet pairwise.
+    sized = described.where("code IS NOT NULL").groupBy(F.col("code").alias("node")) \
+        .agg(F.min("doc_id").alias("doc_id"), F.first("sizes").alias("sizes")) \
+        .withColumn("short", F.col("node").bitwiseAND(F.lit((1 << 8 * SET_BYTES) - 1))) \
+        .join(near, "short").withColumn("size", F.explode("sizes")) \
+        .select("doc_id", "node", F.xxhash64("component", "size").alias("group")).checkpoint()
+    blocks = sized.groupBy("group").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1") \
+        .withColumn("blocks", F.ceil(F.col("sets") / BLOCK_SETS).cast("int"))
+    batches = max(1, sized.count() // BATCH_SETS)
+    members = sized.join(blocks, "group") \
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumn("block", F.when(F.col("blocks") == 1, F.concat(
-            F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(batches)))).otherwise(
-            F.concat_ws(" ", "component", F.least("own", "other"), F.greatest("own", "other")))) \
-        .groupBy("doc_id").agg(F.first("node").alias("node"), F.first("component").alias("component"),
-                               F.collect_set("block").alias("blocks"))
+            F.lit("s"), F.pmod(F.xxhash64("group"), F.lit(batches)))).otherwise(
+            F.concat_ws(" ", "group", F.least("own", "other"), F.greatest("own", "other")))) \
+        .groupBy("doc_id").agg(F.first("node").alias("node"),
+                               F.collect_set(F.struct("group", "block")).alias("places"))
 
     def full_sets(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_:
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["component"], batch["blocks"],
+                [batch["node"], batch["places"],
                  pa.array([s.tobytes() for s in _sets(batch, n)], pa.binary())],
-                ["node", "component", "blocks", "codes"])
+                ["node", "places", "codes"])
 
     def classes(rows: pa.Table) -> pa.Table:
         groups: dict[int, dict[int, np.ndarray]] = {}
-        for node, component, codes in zip(*(rows[c].to_pylist() for c in ("node", "component", "codes"))):
-            groups.setdefault(component, {})[node] = np.frombuffer(codes, np.uint64)
+        for node, group, codes in zip(*(rows[c].to_pylist() for c in ("node", "group", "codes"))):
+            groups.setdefault(group, {})[node] = np.frombuffer(codes, np.uint64)
         a, b = [], []
         for group in groups.values():
             nodes = sorted(group, key=lambda x: (len(group[x]), x))
@@ -298,9 +332,9 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = PERC
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     linked = connected_components(
-        docs.join(members, "doc_id").select("node", "component", "blocks", "text")
-        .mapInArrow(full_sets, "node long, component long, blocks array<string>, codes binary")
-        .withColumn("block", F.explode("blocks")).drop("blocks")
+        docs.join(members, "doc_id").select("node", "places", "text")
+        .mapInArrow(full_sets, "node long, places array<struct<group:bigint,block:string>>, codes binary")
+        .select("node", "codes", F.inline("places"))
         .groupBy("block").applyInArrow(classes, "a long, b long"))
     named = described.join(linked.withColumnRenamed("node", "code"), "code", "left") \
         .withColumn("component", F.coalesce("component", "code"))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headliner.llm.buckets import small_batches
 from headliner.sources.tables import read_table
 
 #: Bound on the labelled texts that the lexicon and the curve are fitted to.
@@ -125,7 +126,7 @@ def _entries(word: bytes) -> tuple[bytes, ...]:
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each class that hold an entry, and under the empty entry all texts and words."""
-    for batch in batches:
+    for batch in small_batches(batches, 4_000):
         counts: dict[bytes, list[int]] = {}
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = plain_words((text or "").encode())

@@ -79,6 +79,20 @@ def test_components_of_similar_texts(docs, n, percent):
     assert found == {i: (len(s), name[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_always_become_candidates(percent):
+    rng, similar = np.random.default_rng(1), 0
+    for _ in range(5_000):
+        a = np.unique(rng.integers(0, 1 << 63, int(rng.integers(1, 60)), dtype=np.uint64))
+        left = rng.permutation(a)[int(rng.integers(0, len(a) // 4 + 1)):]
+        new = rng.integers(0, 1 << 63, int(rng.integers(0, len(a) // 4 + 2)), dtype=np.uint64)
+        b = np.unique(np.concatenate([left, new]))
+        if ngram_join.enough(len(np.intersect1d(a, b)), len(a), len(b), percent):
+            similar += 1
+            assert len(np.intersect1d(ngram_join.range_codes(a, percent), ngram_join.range_codes(b, percent)))
+    assert similar > 500
+
+
 def test_quality_counts(docs):
     for row in quality_rules.apply_rules(docs).collect():
         w, lines = words(row.text), [x for x in (row.text or "").split("\n") if words(x)]
