@@ -1,18 +1,20 @@
 """A hierarchical Pitman-Yor language model, and the log-probability it gives to texts.
 
 Tokens are the words of a text, A-Z read as a-z, and one end. The restaurant that a token sits in is
-named by the last short word before it: short words are function words, which tell the language
-and the grammar around them. All context restaurants share one parent, whose base is uniform over
-the known tokens and one unknown.
-
-* Training counts every (token, context) pair, shuffled by token.
-* A sweep seats the customers of each dish again, given all other dishes' tables from the sweep
-  before: blocked Gibbs sampling. Only the tables of each context have to be known everywhere, so
-  every bucket of tokens is sampled by itself and nothing but those totals is kept.
+named by the token before it, which is an end for the first word of a text. All these restaurants
+share one parent, whose base is uniform over the known tokens and one unknown.
+
+* Training counts every (context, token) pair. Pairs are dealt out by both, so the pairs of a very
+  common context or token spread over all buckets.
+* A sweep seats the customers of each pair again, given all other tables from the sweep before:
+  blocked Gibbs sampling. Buckets send the tables of their pairs to the tasks that keep the totals
+  of each token, as a context and as a dish of the parent, and get the new totals back.
 * A token's probability is the average of its predictive probabilities over several sweeps.
-* Scoring shuffles the tokens of all texts to the bucket that knows them and adds up by text.
-  Tokens with more than one in `1 / COMMON_SHARE` of all occurrences, at most that many, are
-  looked up before the shuffle instead, so none of them crowds a bucket.
+* Scoring shuffles the pairs of all texts to the bucket that knows them and adds up by text. Pairs
+  that only occur in scored texts are in the buckets too, without customers.
+
+The number of restaurants grows with the corpus; only five sums over all of them are kept on the driver.
+A token is as often a context as it occurs, because every text begins after an end and has one.
 
 Null and empty texts are a single end. Without any training text every token is unknown.
 """
@@ -20,70 +22,72 @@ Null and empty texts are a single end. Without any training text every token is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headliner.llm.buckets import bucket_count, pack, schema, small_batches, unpack
-from headliner.llm.words import text_chunks, word_codes
-from headliner.session import ensure_checkpoint_dir
+from headliner.llm.buckets import bucket_count
+from headliner.llm.words import mix, text_chunks, word_codes
 from headliner.sources.tables import read_table
 
-CONTEXTS = 64
-SHORT_WORD_BYTES = 3
 END = np.uint64(0x656E64)
-COMMON_SHARE = 1 / 10_000
 STRENGTH = 1.0
 BURN_IN = 2
 SAMPLES = 3
+CHUNK_TEXTS = 5_000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, code and context of every token of a text column."""
-    own, codes, contexts = [], [], []
+    own, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for row, data, bounds in text_chunks(texts):
-        starts, ends, words = word_codes(data, lower=True)
+        starts, _, words = word_codes(data, lower=True)
         cuts = np.searchsorted(starts, bounds[1:])
-        n = len(bounds) - 1
-        code = np.insert(words, cuts, END)
-        text = np.insert(np.searchsorted(bounds, starts, side="right") - 1, cuts, np.arange(n))
-        short = np.insert(ends - starts <= SHORT_WORD_BYTES, cuts, False)
-        # The last short word before each token, unless it lies in an earlier text.
-        last = np.maximum.accumulate(np.where(short, np.arange(len(code)), -1))
-        last = np.concatenate(([-1], last[:-1]))
-        known = (last >= 0) & (text[last] == text)
-        own.append(text + row)
-        codes.append(code)
-        contexts.append(np.where(known, 1 + code[last] % np.uint64(CONTEXTS - 1), 0).astype(np.uint8))
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return join(own, np.int64), join(codes, np.uint64), join(contexts, np.uint8)
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        own.append(row + np.insert(text, cuts, np.arange(len(bounds) - 1)))
+        codes.append(np.insert(words, cuts, END))
+    code = np.concatenate(codes)
+    return np.concatenate(own), code, np.concatenate(([END], code))[:-1]
 
 
-@dataclass
-class Totals:
-    """What all buckets have to know of the seating."""
+def pair_codes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context) + word)
 
-    tokens: int = 0
-    types: int = 0
-    customers: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
-    discounts: tuple[float, float] = (0.5, 0.5)  # of the contexts and of their parent
-    tables: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
-    parent_tables: float = 0.0
 
-    @property
-    def open_table(self) -> np.ndarray:
-        """Weight of a new table in each context."""
-        return STRENGTH + self.discounts[0] * self.tables
+def group_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[:len(values)])
+
+
+def deal(keys: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """The part that each key belongs to, with the entries of every column."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    at = group_starts(part[order])
+    for own in np.split(order, at[1:]) if len(at) else []:
+        yield int(part[own[0]]), tuple(c[own] for c in columns)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums over all restaurants."""
+
+    tokens: int
+    types: int
+    discounts: tuple[float, float]  # of the contexts and of their parent
+    guests: float                   # tables of all contexts, which are the parent's customers
+    above: float                    # tables of the parent
 
     @property
-    def unknown(self) -> float:
-        """The parent's probability of a token without customers."""
-        return ((STRENGTH + self.discounts[1] * self.parent_tables) / (self.types + 1)
-                / (STRENGTH + self.tables.sum()))
+    def base(self) -> float:
+        """Weight of a new table in the parent, times the uniform chance of its dish."""
+        return (STRENGTH + self.discounts[1] * self.above) / (self.types + 1)
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float,
@@ -93,7 +97,7 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: float,
     `weight` is that of a new table. Beyond the first eight customers the chance of a new table
     changes slowly, so groups of an eighth of those seated come in at once.
     """
-    tables, seated = np.ones(len(customers), np.int64), 1
+    tables, seated = np.minimum(customers, 1).astype(np.int64), 1
     active = np.flatnonzero(customers > 1)
     while len(active):
         group = np.minimum(max(1, seated // 8), customers[active] - seated)
@@ -106,152 +110,210 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: float,
 
 @dataclass
 class Bucket:
-    """Sorted (token, context) pairs of some tokens with their counts."""
+    """Some (context, token) pairs with their customers, and the tokens that occur in them."""
 
-    words: np.ndarray  # distinct tokens
-    word: np.ndarray   # place in `words` of each pair
-    context: np.ndarray
+    number: int
+    keys: np.ndarray     # distinct tokens, ordered by the part that keeps their totals
+    cuts: np.ndarray     # where each part starts
+    context: np.ndarray  # place in `keys`
+    word: np.ndarray
     n: np.ndarray
 
     @classmethod
-    def read(cls, rows: pa.Table) -> Bucket:
-        word, context = unpack(rows, "word", np.uint64), unpack(rows, "context", np.uint8)
-        n = unpack(rows, "n", np.uint32).astype(np.int64)
-        order = np.lexsort((context, word))
-        word, context = word[order], context[order]
-        new = np.concatenate(([True], (word[1:] != word[:-1]) | (context[1:] != context[:-1])))[:len(word)]
-        at = np.flatnonzero(new)
-        words, place = np.unique(word[at], return_inverse=True)
-        return cls(words, place, context[at], np.add.reduceat(n[order], at) if len(at) else n)
+    def merge(cls, number: int, counts: list[tuple], parts: int) -> Bucket:
+        none = np.zeros(0, np.uint64)
+        context, word, n = (np.concatenate([none.astype(t), *(c[i] for c in counts)])
+                            for i, t in enumerate((np.uint64, np.uint64, np.int64)))
+        pair = pair_codes(context, word)
+        order = np.argsort(pair)
+        at = group_starts(pair[order])
+        n = np.add.reduceat(n[order], at) if len(at) else n
+        context, word = context[order[at]], word[order[at]]
+        keys, place = np.unique(np.concatenate((context, word)), return_inverse=True)
+        part = keys % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        moved = np.empty(len(keys), np.uint32)
+        moved[order] = np.arange(len(keys))
+        cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        return cls(number, keys[order], cuts, *np.split(moved[place], 2), n.astype(np.uint32))
+
+    def tables(self, known: Known, totals: Totals, sweep: int) -> np.ndarray:
+        """A new seating of each pair, the same one whenever it is asked for."""
+        weight = known.open_table(totals)[self.context] * known.chance(totals)[self.word]
+        return seat(self.n.astype(np.int64), weight, totals.discounts[0],
+                    np.random.default_rng([sweep, self.number]))
+
+    def report(self, tables: np.ndarray) -> Iterator[tuple]:
+        """Tables as a context and as a dish of each token, for the part that keeps its totals."""
+        return self.by_part(*(np.bincount(place, tables, len(self.keys)).astype(np.uint32)
+                              for place in (self.context, self.word)))
+
+    def by_part(self, *columns: np.ndarray) -> Iterator[tuple]:
+        for part, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
+            yield part, (self.number, *(x[a:b] for x in columns))
 
-    @property
-    def counts(self) -> np.ndarray:
-        return np.bincount(self.word, self.n, len(self.words)).astype(np.int64)
-
-    def sample(self, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Tables of each pair, tables of each token in the parent, the parent's probabilities."""
-        random = np.random.default_rng([seed, len(self.words)])
-        parent = np.full(len(self.words), totals.unknown)
-        base = (STRENGTH + totals.discounts[1] * totals.parent_tables) / (totals.types + 1)
-        for _ in range(2):  # the tables of a token's contexts and its parent's depend on each other
-            tables = seat(self.n, totals.open_table[self.context] * parent[self.word],
-                          totals.discounts[0], random)
-            guests = np.bincount(self.word, tables, len(self.words)).astype(np.int64)
-            above = seat(guests, np.full(len(guests), base), totals.discounts[1], random)
-            parent = (guests - totals.discounts[1] * above + base) / (STRENGTH + totals.tables.sum())
-        return tables, above, parent
-
-    def probabilities(self, sweeps: list[Totals]) -> tuple[np.ndarray, np.ndarray]:
-        """Averages over sweeps: probability of each pair, and of each token in the parent."""
-        pairs, parents = np.zeros(len(self.n)), np.zeros((len(self.words), len(sweeps)))
-        for i, totals in enumerate(sweeps):
-            tables, _, parent = self.sample(totals, i)
-            room = totals.open_table[self.context] * parent[self.word]
-            pairs += (self.n - totals.discounts[0] * tables + room) \
-                / (STRENGTH + totals.customers[self.context]) / len(sweeps)
-            parents[:, i] = parent
-        return pairs, parents
-
-
-def backed_off(sweeps: list[Totals]) -> np.ndarray:
-    """By sweep and context: the share of the parent in a token that the context has not seen."""
-    return np.array([t.open_table / (STRENGTH + t.customers) for t in sweeps]) / len(sweeps)
+
+@dataclass
+class Known:
+    """Totals of the tokens of a bucket, in the order of its `keys`."""
+
+    count: np.ndarray   # occurrences, which are also its customers as a context; after the last sweep only
+    opened: np.ndarray  # tables as a context
+    left: np.ndarray    # customers in the parent less the discount of their tables
+    sums: np.ndarray    # guests and tables of the whole parent
+
+    def open_table(self, totals: Totals) -> np.ndarray:
+        return STRENGTH + totals.discounts[0] * self.opened
+
+    def chance(self, totals: Totals) -> np.ndarray:
+        """The parent's probability of each token."""
+        return (self.left + totals.base) / (STRENGTH + totals.guests)
+
+
+@dataclass
+class Part:
+    """Some tokens with their occurrences, and where the tokens of each bucket are among them."""
+
+    number: int
+    count: np.ndarray
+    places: list[np.ndarray]
+
+    @classmethod
+    def gather(cls, number: int, rows: list[tuple]) -> Part:
+        none = np.zeros(0, np.uint64)
+        keys, place = np.unique(np.concatenate([none, *(r[1] for r in rows)]), return_inverse=True)
+        count = np.bincount(place, np.concatenate([none, *(r[2] for r in rows)]), len(keys)).astype(np.int64)
+        ends = np.cumsum([len(r[1]) for r in rows], dtype=np.int64)
+        return cls(number, count, np.split(place.astype(np.uint32), ends[:-1]) if rows else [])
+
+    def add_up(self, rows: list[tuple], column: int) -> np.ndarray:
+        """Sum by token over the reports of all buckets."""
+        total = np.zeros(len(self.count), np.int64)
+        for place, row in zip(self.places, rows):
+            total[place] += row[column]
+        return total
+
+
+def dealt(messages: RDD, parts: int) -> RDD:
+    """One list for each receiver, in the order of the senders."""
+    return messages.partitionBy(parts, int).mapPartitions(
+        lambda rows: [sorted((r for _, r in rows), key=lambda r: r[0])])
+
+
+def new_totals(parts: RDD, reports: RDD, totals: Totals, buckets: int, sweep: int) -> tuple[RDD, Totals]:
+    """Seat the parent's customers, and give each bucket the totals of its tokens."""
+    def answer(x: tuple[Part, list]) -> Iterator[tuple]:
+        part, rows = x
+        opened, guests = part.add_up(rows, 1), part.add_up(rows, 2)
+        above = seat(guests, np.full(len(guests), totals.base), totals.discounts[1],
+                     np.random.default_rng([sweep, part.number, 1]))
+        left = (guests - totals.discounts[1] * above).astype(np.float32)
+        for row, own in zip(rows, part.places):
+            count = part.count[own if sweep == BURN_IN + SAMPLES - 1 else own[:0]]
+            yield row[0], (part.number, count.astype(np.uint32), opened[own].astype(np.uint32), left[own],
+                           np.array([guests.sum(), above.sum()], float))
+
+    def known(found: list[tuple]) -> Known:
+        none = np.zeros(0)
+        return Known(*(np.concatenate([none, *(r[i] for r in found)]) for i in (1, 2, 3)),
+                    np.sum([r[4] for r in found], axis=0) if found else np.zeros(2))
+
+    answers = dealt(parts.zip(reports).flatMap(answer), buckets).map(known)
+    guests, above = answers.first().sums
+    return answers, replace(totals, guests=float(guests), above=float(above))
 
 
 @dataclass
 class Model:
-    """Pair counts in buckets, the totals of the kept sweeps and the table of common tokens."""
+    """Pair counts of the texts of `docs`, dealt out to buckets."""
 
-    pairs: DataFrame
+    docs: DataFrame
+    counts: RDD
     buckets: int
-    sweeps: list[Totals]
-    common: np.ndarray         # sorted codes
-    common_counts: np.ndarray
-    common_scores: np.ndarray  # log10 probability by token and context
-
-
-def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Packed (token, context) counts, one row a bucket."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 5_000):
-            _, code, context = tokens(batch["text"])
-            order = np.lexsort((context, code))
-            code, context = code[order], context[order]
-            at = np.flatnonzero(np.concatenate(([True], (code[1:] != code[:-1]) | (context[1:] != context[:-1]))))
-            yield pack(code[at], buckets, {"word": code[at], "context": context[at],
-                                           "n": np.diff(np.append(at, len(code))).astype(np.uint32)})
-
-    def merge(rows: pa.Table) -> pa.Table:
-        b = Bucket.read(rows)
-        return pa.table({"bucket": rows["bucket"][:1]} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in (
-            ("word", b.words[b.word]), ("context", b.context), ("n", b.n.astype(np.uint32)))})
-
-    kind = schema("word", "context", "n")
-    return docs.select("text").mapInArrow(count, kind).groupBy("bucket").applyInArrow(merge, kind)
-
-
-def train(docs: DataFrame, buckets: int) -> Model:
-    """Fit the model to every text of `docs`."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    pairs = count_pairs(docs, buckets).checkpoint()
-
-    def gather(step, width: int) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    found = step(Bucket.read(pa.Table.from_batches([batch.slice(i, 1)])))
-                    yield pa.RecordBatch.from_pydict({"x": pa.array([found.tolist()], pa.list_(pa.float64()))})
-        return np.array(pairs.mapInArrow(run, "x array<double>").select(*(
-            F.coalesce(F.sum(F.col("x")[i]), F.lit(0.0)) for i in range(width))).first(), float)
-
-    def sizes(b: Bucket) -> np.ndarray:
-        contexts = np.bincount(b.word, minlength=len(b.words))
-        seen = [len(b.words), *(np.count_nonzero(x == k) for x in (b.n, contexts) for k in (1, 2))]
-        return np.concatenate((seen, np.bincount(b.context, b.n, CONTEXTS)))
-
-    def tables(totals: Totals, sweep: int):
-        def step(b: Bucket) -> np.ndarray:
-            taken, above, _ = b.sample(totals, 100 + sweep)
-            return np.append(np.bincount(b.context, taken, CONTEXTS), above.sum())
-        return step
-
-    found = gather(sizes, 5 + CONTEXTS)
+
+
+def chunks(rows: Iterator) -> Iterator[tuple[list, pa.Array]]:
+    """A few thousand rows at a time, with their texts."""
+    while batch := list(islice(rows, CHUNK_TEXTS)):
+        yield batch, pa.array([None if r.text is None else bytes(r.text) for r in batch], pa.binary())
+
+
+def count_pairs(docs: DataFrame, buckets: int, learnt: Column) -> RDD:
+    """(context, token, customers) by bucket; texts that are not learnt from bring no customers."""
+    def count(rows: Iterator) -> Iterator[tuple]:
+        for batch, texts in chunks(rows):
+            text, word, context = tokens(texts)
+            pair = pair_codes(context, word)
+            order = np.argsort(pair)
+            at = group_starts(pair[order])
+            n = np.add.reduceat(np.array([r.learnt for r in batch], np.uint32)[text[order]], at)
+            first = order[at]
+            by = np.argsort(context[first])  # equal neighbours are compressed
+            first, n = first[by], n[by].astype(np.uint32)
+            yield from deal(pair[first], buckets, context[first], word[first], n)
+
+    return docs.select(F.col("text").cast("binary").alias("text"), learnt.alias("learnt")).rdd.mapPartitions(count)
+
+
+def train(docs: DataFrame, buckets: int, learnt: Column | None = None) -> Model:
+    """Count the pairs of `docs`; only texts that are `learnt` from, by default all, shape the model."""
+    counts = count_pairs(docs, buckets, F.lit(True) if learnt is None else learnt)
+    return Model(docs, counts.partitionBy(buckets, int), buckets)
+
+
+def widened(model: Model, docs: DataFrame) -> Model:
+    """The same model with the pairs of `docs` in its buckets."""
+    if docs is model.docs:
+        return model
+    counts = model.counts.union(count_pairs(docs, model.buckets, F.lit(False)))
+    return Model(docs, counts.partitionBy(model.buckets, int), model.buckets)
+
+
+def free_shuffle(rdd: RDD) -> None:
+    """Drop the shuffle files behind data that is stored by now; Spark makes them again if it has to."""
+    rdd._jrdd.rdd().cleanShuffleDependencies(True)
+
+
+def seated(model: Model) -> tuple[RDD, list[tuple[RDD, Totals]]]:
+    """The buckets, and the totals of the sweep before the first kept one and of each kept one."""
+    width = max(1, model.buckets // 4)
+    pairs = model.counts.mapPartitionsWithIndex(
+        lambda i, rows: [Bucket.merge(i, [r for _, r in rows], width)]).persist(StorageLevel.DISK_ONLY)
+    once, twice = pairs.map(lambda b: np.array([np.count_nonzero(b.n == k) for k in (1, 2)])).sum()
+    free_shuffle(model.counts)
+    keys = dealt(pairs.flatMap(lambda b: b.by_part(
+        b.keys, np.bincount(b.word, b.n, len(b.keys)).astype(np.uint32))), width)
+    parts = keys.mapPartitionsWithIndex(lambda i, rows: [Part.gather(i, r) for r in rows]).persist(StorageLevel.DISK_ONLY)
     share = lambda once, twice: float(np.clip(once / max(1.0, once + 2 * twice), 0.05, 0.95))
-    totals = Totals(int(found[5:].sum()), int(found[0]), found[5:],
-                    (share(*found[1:3]), share(*found[3:5])), np.minimum(found[5:], found[0]), found[0])
-    sweeps = []
-    for sweep in range(BURN_IN + SAMPLES - 1):
-        sweeps.append(totals)
-        new = gather(tables(totals, sweep), CONTEXTS + 1)
-        totals = Totals(totals.tokens, totals.types, totals.customers, totals.discounts, new[:-1], new[-1])
-    sweeps = [*sweeps, totals][BURN_IN:]
-    return Model(pairs, buckets, sweeps, *_common_tokens(pairs, sweeps))
-
-
-def _common_tokens(pairs: DataFrame, sweeps: list[Totals]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes, counts and log-probabilities by context of at most 1 / COMMON_SHARE tokens."""
-    least = max(1.0, COMMON_SHARE * sweeps[0].tokens)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                b = Bucket.read(pa.Table.from_batches([batch.slice(i, 1)]))
-                own = np.flatnonzero(b.counts > least)
-                chosen = np.isin(b.word, own)
-                some = Bucket(b.words[own], np.searchsorted(own, b.word[chosen]), b.context[chosen], b.n[chosen])
-                pair, parent = some.probabilities(sweeps)
-                table = parent @ backed_off(sweeps)
-                table[some.word, some.context] = pair
-                yield pa.RecordBatch.from_pydict({
-                    "word": pa.array([w.tobytes() for w in some.words], pa.binary()),
-                    "n": pa.array(some.counts, pa.int64()),
-                    "scores": pa.array([x.tobytes() for x in np.log10(table)], pa.binary())})
-
-    rows = pairs.mapInArrow(run, "word binary, n long, scores binary").collect()
-    codes = np.frombuffer(b"".join(r.word for r in rows), np.uint64)
-    order = np.argsort(codes)
-    return (codes[order], np.array([r.n for r in rows], np.int64)[order],
-            np.frombuffer(b"".join(r.scores for r in rows)).reshape(-1, CONTEXTS)[order])
+
+    def sizes(x: tuple[Part, list]) -> np.ndarray:
+        part, guests = x[0], x[0].add_up(x[1], 2)
+        return np.array([part.count.sum(), *(np.count_nonzero(k) for k in (part.count, guests == 1, guests == 2)),
+                         guests.sum()])
+
+    reports = dealt(pairs.flatMap(lambda b: b.report(np.minimum(b.n, 1))), width)
+    size, types, *few, guests = parts.zip(reports).map(sizes).sum()
+    free_shuffle(keys)
+    totals = Totals(int(size), int(types), (share(once, twice), share(*few)), float(guests), float(types))
+    sweeps = [new_totals(parts, reports, totals, model.buckets, 0)]
+    free_shuffle(reports)
+    for sweep in range(1, BURN_IN + SAMPLES):
+        known, totals = sweeps[-1]
+        reports = dealt(pairs.zip(known).flatMap(
+            lambda x, totals=totals, sweep=sweep: x[0].report(x[0].tables(x[1], totals, sweep))), width)
+        sweeps.append(new_totals(parts, reports, totals, model.buckets, sweep))
+    return pairs, sweeps[BURN_IN - 1:]
+
+
+def probabilities(bucket: Bucket, known: list[Known], totals: list[Totals]) -> np.ndarray:
+    """Average over the kept sweeps of each pair's probability."""
+    chance = np.zeros(len(bucket.n))
+    for i in range(1, len(known)):
+        now, t = known[i], totals[i]
+        tables = bucket.tables(known[i - 1], totals[i - 1], BURN_IN - 1 + i)
+        room = now.open_table(t)[bucket.context] * now.chance(t)[bucket.word]
+        chance += (bucket.n - t.discounts[0] * tables + room) / (STRENGTH + known[-1].count[bucket.context])
+    return chance / (len(known) - 1)
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -260,83 +322,58 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     `score` is the model's log10 probability of the text, `base_score` that of single tokens with
     one added to each count.
     """
-    sc = docs.sparkSession.sparkContext
-    common = sc.broadcast((model.common, model.common_counts, model.common_scores))
-    buckets, sweeps = model.buckets, model.sweeps
-    whole = np.log10(sweeps[0].tokens + sweeps[0].types + 1)
-    sums = ("score", "base", "known")
-
-    def add_up(slot: np.ndarray, size: int, score: np.ndarray, count: np.ndarray) -> list[bytes]:
-        return [np.bincount(slot, x, size).tobytes() for x in (score, np.log10(count + 1) - whole, count > 0)]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, scores = common.value
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in small_batches(batches, 5_000):
+    buckets = model.buckets
+    pairs, sweeps = seated(widened(model, docs))
+    totals = [t for _, t in sweeps]
+    size = totals[0].tokens
+    whole = np.log10(size + totals[0].types + 1)
+
+    def ask(rows: Iterator) -> Iterator[tuple]:
+        chunk = TaskContext.get().partitionId() * 1_000_003
+        for batch, texts in chunks(rows):
             chunk += 1
-            text, code, context = tokens(batch["text"])
-            place = np.minimum(np.searchsorted(codes, code), max(0, len(codes) - 1))
-            known = codes[place] == code if len(codes) else np.zeros(len(code), bool)
-            at = place[known]
-            done = add_up(text[known], batch.num_rows, scores[at, context[known]] if len(at) else at, counts[at] if len(at) else at)
-            rest = pack(code[~known], buckets, {
-                "word": code[~known], "slot": text[~known].astype(np.uint16), "context": context[~known]})
-            size = np.bincount(text, minlength=batch.num_rows).astype(np.int64)
-            ids = batch["doc_id"].to_pylist()
-            none = [None] * rest.num_rows
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array([*rest["bucket"].to_pylist(), buckets + chunk % 1000], pa.int32()),
-                "chunk": pa.array([chunk] * (rest.num_rows + 1), pa.int64()),
-                "rows": pa.array([batch.num_rows] * (rest.num_rows + 1), pa.int32())}
-                | {c: pa.array([*rest[c].to_pylist(), None], pa.binary()) for c in ("word", "slot", "context")}
-                | {c: pa.array([*none, x], pa.binary()) for c, x in zip(sums, done)}
-                | {"ids": pa.array([*none, ids], pa.list_(pa.int64())),
-                   "sizes": pa.array([*none, size.tobytes()], pa.binary())})
-
-    kind = ("chunk long, score binary, base binary, known binary, ids array<long>, sizes binary")
-
-    def look_up(asked: pa.Table, pairs: pa.Table) -> pa.Table:
-        names = ["chunk", *sums, "ids", "sizes"]
-        if not asked.num_rows or asked["word"].null_count:
-            return asked.select(names)
-        b = Bucket.read(pairs)
-        pair, parent = b.probabilities(sweeps)
-        key = b.word * CONTEXTS + b.context
-        counts, share = b.counts, backed_off(sweeps)
-        out = []
-        for row in asked.select(["rows", "word", "slot", "context"]).to_pylist():
-            word, slot = np.frombuffer(row["word"], np.uint64), np.frombuffer(row["slot"], np.uint16)
-            context = np.frombuffer(row["context"], np.uint8).astype(np.int64)
-            chance = np.full(len(word), 0.0)
-            for t, s in zip(sweeps, share):
-                chance += t.unknown * s[context]
-            count = np.zeros(len(word), np.int64)
-            if len(b.words):
-                place = np.minimum(np.searchsorted(b.words, word), len(b.words) - 1)
-                known = b.words[place] == word
-                place, where = place[known], context[known]
-                count[known] = counts[place]
-                mine = (parent[place] * share.T[where]).sum(axis=1)
-                at = np.minimum(np.searchsorted(key, place * CONTEXTS + where), len(key) - 1)
-                chance[known] = np.where(key[at] == place * CONTEXTS + where, pair[at], mine)
-            out.append(add_up(slot, row["rows"], np.log10(chance), count))
-        return pa.table([asked["chunk"], *(pa.array(c, pa.binary()) for c in zip(*out)),
-                         pa.nulls(len(out), pa.list_(pa.int64())), pa.nulls(len(out), pa.binary())], names)
-
-    def by_text(rows: pa.Table) -> pa.Table:
-        own = next(r for r in rows.select(["ids", "sizes"]).to_pylist() if r["ids"] is not None)
-        score, base, known = (np.sum([np.frombuffer(x) for x in rows[c].to_pylist()], axis=0) for c in sums)
-        return pa.table({"doc_id": pa.array(own["ids"], pa.int64()), "n_tokens": np.frombuffer(own["sizes"], np.int64),
-                         "n_known": np.rint(known).astype(np.int64),
-                         "train_tokens": np.full(len(score), sweeps[0].tokens, np.int64),
-                         "base_score": base, "score": score})
-
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, (
-        "bucket int, chunk long, rows int, word binary, slot binary, context binary, score binary, "
-        "base binary, known binary, ids array<long>, sizes binary"))
-    return dealt.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(look_up, kind) \
-        .groupBy("chunk").applyInArrow(by_text, (
-            "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+            text, word, context = tokens(texts)
+            pair = pair_codes(context, word)
+            order = np.argsort(pair, kind="stable")
+            own = [r.doc_id for r in batch], np.bincount(text, minlength=len(batch))
+            for bucket, (codes, slots) in deal(pair[order], buckets, pair[order], text[order].astype(np.uint16)):
+                at = group_starts(codes)
+                times = np.diff(np.append(at, len(codes))).astype(np.uint32)
+                yield bucket, (chunk, len(batch), codes[at], times, slots, own)
+                own = None
+
+    def look_up(row: tuple) -> Iterator[tuple]:
+        row, asked = row
+        known = []
+        while isinstance(row, tuple):
+            row, last = row
+            known.insert(0, last)
+        if not asked:
+            return
+        code = pair_codes(row.keys[row.context], row.keys[row.word])  # in order since the merge
+        score = np.log10(probabilities(row, known, totals))
+        count = known[-1].count[row.word]
+        for chunk, texts, codes, times, slots, own in asked:
+            at = np.repeat(np.searchsorted(code, codes), times)
+            yield chunk, (own, *(np.bincount(slots, x[at], texts) for x in (
+                score, np.log10(count + 1) - whole, count > 0)))
+
+    def by_text(rows: Iterator[tuple]) -> Iterator[tuple]:
+        found: dict[int, list] = {}
+        for chunk, (own, *sums) in rows:
+            old = found.setdefault(chunk, [None, 0.0])
+            old[0], old[1] = own or old[0], old[1] + np.array(sums)
+        for (ids, sizes), (score, base, known) in found.values():
+            yield from zip(ids, sizes.tolist(), np.rint(known).astype(int).tolist(), [size] * len(ids),
+                           base.tolist(), score.tolist())
+
+    asked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).rdd.mapPartitions(ask) \
+        .partitionBy(buckets, int).mapPartitions(lambda rows: [[r for _, r in rows]])
+    scored = reduce(RDD.zip, [known for known, _ in sweeps] + [asked], pairs).flatMap(look_up) \
+        .partitionBy(buckets, int).mapPartitions(by_text)
+    return docs.sparkSession.createDataFrame(scored, (
+        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"),
+        verifySchema=False)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -347,5 +384,5 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model trained on those not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = train(docs.where(~held_out()), bucket_count(docs))
+    model = train(docs, bucket_count(docs), ~held_out())
     return score_texts(docs, model).withColumn("held_out", held_out())

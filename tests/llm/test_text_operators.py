@@ -112,6 +112,37 @@ def test_language_model_counts_and_beats_single_tokens(docs, texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_knows_the_order_of_long_words(spark):
+    rng = random.Random(5)
+    names = [f"word{i:03}" for i in range(200)]
+    follows = dict(zip(names, rng.sample(names, len(names))))
+    rows, word = [], names[0]
+    for i in range(300):
+        text = [rng.choice(names)]
+        while len(text) < 12:
+            text.append(follows[text[-1]])
+        rows.append((i, " ".join(text)))
+    shuffled = [(i + 1_000, " ".join(rng.sample(t.split(), 12))) for i, t in rows]
+    kind = "doc_id long, text string"
+    model = language_model.train(spark.createDataFrame(rows, kind), 3)
+    found = {r.doc_id: r.score for r in language_model.score_texts(
+        spark.createDataFrame(rows + shuffled, kind), model).collect()}
+    assert all(found[i] > found[i + 1_000] + 5 for i, _ in rows)
+
+
+def test_language_model_chances_add_up_to_one(spark):
+    learnt = spark.createDataFrame([(1, "red green blue"), (2, "red blue red green"), (3, "green")],
+                                   "doc_id long, text string")
+    asked = spark.createDataFrame([(i, f"{a} {b}") for i, (a, b) in enumerate(
+        (a, b) for a in ("red", "unseen") for b in ("red", "green", "blue", "", "unseen"))], "doc_id long, text string")
+    pairs, sweeps = language_model.seated(language_model.widened(language_model.train(learnt, 1), asked))
+    bucket = pairs.first()
+    chance = language_model.probabilities(bucket, [k.first() for k, _ in sweeps], [t for _, t in sweeps])
+    sums = np.bincount(bucket.context, chance, len(bucket.keys))
+    every = np.bincount(bucket.context, minlength=len(bucket.keys)) == 5
+    assert every.sum() >= 2 and np.allclose(sums[every], 1, atol=1e-5)
+
+
 def test_mix_meets_its_targets(docs):
     rows = source_mix.schedule(docs).collect()
     by_source = collections.defaultdict(list)
