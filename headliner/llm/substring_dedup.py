@@ -8,8 +8,8 @@ Equal windows have to meet in one task without moving every window by itself:
 
 1. The smallest hash among the shorter word runs inside a window is its anchor. It depends on the
    window's words alone and stays the same for several windows in a row.
-2. Each run of windows with one anchor is shuffled as one entry by the anchor, with 5 bytes for
-   each window. Anchor and bytes together tell windows apart.
+2. Each run of windows with one anchor is shuffled as one entry by the anchor, with the
+   64-bit code of each window. Anchor and code together tell windows apart.
 3. Inside a bucket, all occurrences but the earliest of each window are repeats. Runs of repeats go
    back to their documents.
 
@@ -32,7 +32,6 @@ from headliner.sources.tables import read_table
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
-CODE_BYTES = 5
 NO_ID = -(1 << 63)
 
 
@@ -66,18 +65,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 "anchor": anchors, "id": own, "first": starts.astype(np.int32),
                 "windows": lengths.astype(np.int32)})
             tails = pack(np.repeat(anchors, lengths), buckets, {
-                "codes": codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]})
+                "codes": codes})
             yield pa.RecordBatch.from_arrays([*entries.columns, tails["codes"]],
                                              [*entries.schema.names, "codes"])
 
     def repeats(rows: pa.Table) -> pa.Table:
         anchor, ids = unpack(rows, "anchor", np.uint64), unpack(rows, "id", np.int64)
         first, windows = unpack(rows, "first", np.int32), unpack(rows, "windows", np.int32)
-        code = np.zeros((int(windows.sum()), 8), np.uint8)
-        code[:, :CODE_BYTES] = unpack(rows, "codes", np.uint8).reshape(-1, CODE_BYTES)
+        code = unpack(rows, "codes", np.uint64)
         run = np.repeat(np.arange(len(ids)), windows)
         place = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows) + first[run]
-        key = mix(code.view(np.uint64).ravel() + mix(anchor)[run])
+        key = mix(code + mix(anchor)[run])
         rank = np.empty(len(ids), np.int64)  # runs in the order of the corpus
         rank[np.lexsort((first, ids))] = np.arange(len(ids))
         order = np.lexsort((place, rank[run], key))

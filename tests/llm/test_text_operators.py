@@ -62,6 +62,14 @@ def test_repeated_windows_are_removed(docs):
         assert (row.kept.n_words, row.kept.n_removed) == (len(w), len(gone))
 
 
+def test_windows_with_partly_equal_codes_stay(spark):
+    # Made up for the test: the lower 40 bits of the codes of these two windows agree.
+    line = " ".join(f"w{i}" for i in range(18))
+    rows = [(1, f"{line} a505 b985"), (2, f"{line} a845 b1549"), (3, f"{line} a505 b985")]
+    found = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept.n_removed for r in found} == {1: 0, 2: 0, 3: 20}
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_components_of_similar_texts(docs, n, percent):
     sets = {}
