@@ -4,14 +4,16 @@ A window is `WINDOW_WORDS` consecutive words of one document. A window whose wor
 earlier (in a document of a smaller id, or further up in the same one) is a repeat, and every
 word under a repeat is removed. Windows are judged on the input, not on what is left.
 
-Equal windows have to meet in one task without moving every window by itself:
+Equal windows have to meet in one task, however many copies of them there are:
 
-1. The smallest hash among the shorter word runs inside a window is its anchor. It depends on the
-   window's words alone and stays the same for several windows in a row.
-2. Each run of windows with one anchor is shuffled as one entry by the anchor, with the
-   64-bit code of each window. Anchor and code together tell windows apart.
-3. Inside a bucket, all occurrences but the earliest of each window are repeats. Runs of repeats go
-   back to their documents.
+1. Each task keeps the earliest place of every window among a few thousand texts. The others are
+   repeats already, so copies of one text are merged before anything is shuffled by window.
+2. What is left is shuffled by the words of the whole window. Texts that share only a line go
+   to different buckets with each window that reaches beyond that line.
+3. Inside a bucket, all places but the earliest of each window are repeats. They go back to their
+   documents and are joined to runs.
+
+Two codes tell windows apart: one is shuffled in full, the other one names the bucket.
 
 Null texts have no words. Ids tell documents apart: rows that share an id are taken as copies of
 one row, and a null id comes before all others.
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,68 +34,72 @@ from headliner.llm.words import coded_texts, mix, run_codes
 from headliner.sources.tables import read_table
 
 WINDOW_WORDS = 20
-ANCHOR_WORDS = 8
 NO_ID = -(1 << 63)
 
 
-def anchored_runs(words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
-    """Start, length and anchor of each run of windows with one anchor, and all window codes."""
-    size = min(ANCHOR_WORDS, window)
-    codes, inner = run_codes(words, window), run_codes(words, size)
-    anchors = inner[:len(codes)].copy()
-    for shift in range(1, window - size + 1):
-        np.minimum(anchors, inner[shift:shift + len(codes)], out=anchors)
-    starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1]))[:len(codes)])
-    return starts, np.diff(np.append(starts, len(codes))), anchors[starts], codes
+def split_repeats(code: np.ndarray, ids: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries with the earliest place of each window, and those with a later one.
 
+    Entries of one id and place come from copies of one row and do not repeat each other.
+    """
+    order = np.lexsort((place, ids, code))
+    new = np.concatenate(([True], code[order][1:] != code[order][:-1]))[:len(order)]
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = (ids[order] != ids[head]) | (place[order] != place[head])
+    return np.sort(order[new]), np.sort(order[later])
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(id, first, windows): runs of repeated windows by the place of their first word."""
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
-    buckets = bucket_count(docs)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def window_entries(docs: DataFrame, buckets: int, window: int = WINDOW_WORDS) -> DataFrame:
+    """Packed windows of (id, text): the earliest of each few thousand texts by the window's bucket.
+
+    The repeats among those texts have no code and are in buckets of their own.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId()
         for batch in small_batches(batches):
-            ids, found = batch["id"].to_numpy(), []
-            for id_, words in zip(ids, coded_texts(batch["text"])):
-                if len(words) >= window:
-                    found.append((id_, *anchored_runs(words, window)))
+            found = [(id_, words) for id_, words in zip(batch["id"].to_numpy(), coded_texts(batch["text"]))
+                     if len(words) >= window]
             if not found:
                 continue
-            starts, lengths, anchors, codes = (np.concatenate([f[i] for f in found]) for i in range(1, 5))
-            own = np.repeat(np.array([f[0] for f in found]), [len(f[1]) for f in found])
-            entries = pack(anchors, buckets, {
-                "anchor": anchors, "id": own, "first": starts.astype(np.int32),
-                "windows": lengths.astype(np.int32)})
-            tails = pack(np.repeat(anchors, lengths), buckets, {
-                "codes": codes})
-            yield pa.RecordBatch.from_arrays([*entries.columns, tails["codes"]],
-                                             [*entries.schema.names, "codes"])
+            chunk += 1
+            code = np.concatenate([run_codes(w, window) for _, w in found])
+            second = np.concatenate([run_codes(mix(w), window) for _, w in found])
+            lengths = [len(w) - window + 1 for _, w in found]
+            ids = np.repeat(np.array([i for i, _ in found], np.int64), lengths)
+            place = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
+            first, later = split_repeats(code, ids, place)
+            yield pack(second[first], buckets, {"code": code[first], "id": ids[first], "place": place[first]})
+            if len(later):
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array([buckets + chunk % 1000], pa.int32()), "code": pa.array([None], pa.binary()),
+                    "id": pa.array([ids[later].tobytes()]), "place": pa.array([place[later].tobytes()])})
+
+    return docs.mapInArrow(entries, schema("code", "id", "place"))
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """(id, first, windows): runs of repeated windows by the place of their first word."""
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    buckets = bucket_count(docs)
 
     def repeats(rows: pa.Table) -> pa.Table:
-        anchor, ids = unpack(rows, "anchor", np.uint64), unpack(rows, "id", np.int64)
-        first, windows = unpack(rows, "first", np.int32), unpack(rows, "windows", np.int32)
-        code = unpack(rows, "codes", np.uint64)
-        run = np.repeat(np.arange(len(ids)), windows)
-        place = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows) + first[run]
-        key = mix(code + mix(anchor)[run])
-        rank = np.empty(len(ids), np.int64)  # runs in the order of the corpus
-        rank[np.lexsort((first, ids))] = np.arange(len(ids))
-        order = np.lexsort((place, rank[run], key))
-        same = np.concatenate(([False], key[order][1:] == key[order][:-1]))
-        # Copies of one row do not repeat each other.
-        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        same &= (ids[run[order]] != ids[run[order[head]]]) | (place[order] != place[order[head]])
-        repeat = np.zeros(len(run), bool)
-        repeat[order[same]] = True
-        new = repeat & ~np.concatenate(([False], repeat[:-1] & (run[1:] == run[:-1])))[:len(run)]
+        ids, place = unpack(rows, "id", np.int64), unpack(rows, "place", np.int32)
+        if not rows["code"].null_count:
+            _, later = split_repeats(unpack(rows, "code", np.uint64), ids, place)
+            ids, place = ids[later], place[later]
+        return pa.Table.from_batches([pack(mix(ids.view(np.uint64)), buckets, {"id": ids, "place": place})])
+
+    def runs(rows: pa.Table) -> pa.Table:
+        ids, place = unpack(rows, "id", np.int64), unpack(rows, "place", np.int32)
+        order = np.lexsort((place, ids))
+        ids, place = ids[order], place[order]
+        new = np.concatenate(([True], (ids[1:] != ids[:-1]) | (place[1:] > place[:-1] + 1)))[:len(ids)]
         at = np.flatnonzero(new)
-        counts = np.add.reduceat(repeat.astype(np.int32), at) if len(at) else np.zeros(0, np.int32)
-        return pa.table({"id": ids[run[at]], "first": place[at].astype(np.int32),
-                         "windows": counts.astype(np.int32)})
+        last = np.append(at[1:], len(ids)) - 1
+        return pa.table({"id": ids[at], "first": place[at], "windows": place[last] - place[at] + np.int32(1)})
 
-    return docs.mapInArrow(runs, schema("anchor", "id", "first", "windows", "codes")) \
-        .groupBy("bucket").applyInArrow(repeats, "id long, first int, windows int")
+    return window_entries(docs, buckets, window).groupBy("bucket").applyInArrow(repeats, schema("id", "place")) \
+        .groupBy("bucket").applyInArrow(runs, "id long, first int, windows int")
 
 
 KEPT = "struct<text:string,n_words:long,n_removed:long>"

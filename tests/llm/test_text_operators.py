@@ -70,6 +70,21 @@ def test_windows_with_partly_equal_codes_stay(spark):
     assert {r.doc_id: r.kept.n_removed for r in found} == {1: 0, 2: 0, 3: 20}
 
 
+def test_common_passages_do_not_crowd_a_bucket(spark):
+    line, copy = " ".join(f"w{i}" for i in range(12)), " ".join(f"c{i}" for i in range(60))
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(9)), line, *(f"b{i}x{k}" for k in range(9))]))
+            for i in range(2_000)] + [(i, copy) for i in range(2_000, 6_000)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(2)
+    found = [r for r in substring_dedup.window_entries(docs, 8).collect() if r.code is not None]
+    sizes = collections.Counter()
+    for r in found:
+        sizes[r.bucket] += len(r.code) // 8
+    assert 2_000 * 11 < sum(sizes.values()) < 2_000 * 11 + 41 * 10
+    assert max(sizes.values()) < 0.2 * sum(sizes.values())
+    left = substring_dedup.remove_repeats(docs.withColumnRenamed("id", "doc_id"))
+    assert {r.doc_id: r.kept.n_removed for r in left.collect()} == {i: 60 * (i > 2_000) for i, _ in rows}
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_components_of_similar_texts(docs, n, percent):
     sets = {}
