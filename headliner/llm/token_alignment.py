@@ -5,9 +5,6 @@ text after one space. Wherever a token of A and a token of B end at the same byt
 are cut, so the text falls into groups that hold the same bytes. The two tokens that end a group
 are linked.
 
-No token of either tokenizer reaches from a word over the space behind it. So a text is cut at
-those spaces into units, and a Python worker aligns each distinct unit once and remembers it.
-
 Null and empty texts have no tokens, nor do texts that B does not keep byte for byte (those that
 hold its own space sign). Other columns pass through; one named like the result is replaced.
 """
@@ -16,19 +13,19 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headliner.llm.buckets import small_batches
-from headliner.llm.byte_bpe import SPLIT_PATTERN, merge_piece
+from headliner.llm.byte_bpe import SPLIT_PATTERN
 from headliner.session import work_path
 from headliner.sources.tables import read_table
 
@@ -36,12 +33,6 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: The sign that stands for a space in sentence pieces.
 SPACE_SIGN = "▁"
-#: A space and what follows it up to the next space that stands behind a word.
-UNIT_PATTERN = r"(?: (?:[^ ]*[^\S ])?(?= ))* [^ ]*"
-#: Distinct units a Python worker remembers, and their greatest length. A full memory is emptied;
-#: results do not depend on it.
-REMEMBERED_UNITS = 250_000
-REMEMBERED_LENGTH = 100
 #: Texts whose alignments a task holds at a time.
 BATCH_TEXTS = 500
 
@@ -79,11 +70,12 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(pieces.get_piece_size()) for piece in [pieces.id_to_piece(i)]]
 
 
-def common_slices(lengths_a: Sequence[int], lengths_b: Sequence[int]) -> list[tuple[int, int]]:
-    """Where the groups of two token lists over the same bytes end, as (end in A, end in B)."""
-    a = {end: i for i, end in enumerate(accumulate(lengths_a), 1)}
-    b = {end: i for i, end in enumerate(accumulate(lengths_b), 1)}
-    return [(a[end], b[end]) for end in sorted(a.keys() & b.keys())]
+def common_slices(lengths_a: Iterable[int], lengths_b: Iterable[int]) -> tuple[list[int], list[int]]:
+    """Where the groups of two token lists over the same bytes end, in A and in B."""
+    a = dict(zip(accumulate(lengths_a), count(1)))
+    b = dict(zip(accumulate(lengths_b), count(1)))
+    common = list(filter(b.__contains__, a))  # ends rise, so these are in order
+    return list(map(a.__getitem__, common)), list(map(b.__getitem__, common))
 
 
 @dataclass(frozen=True)
@@ -99,62 +91,40 @@ class Tokenizers:
             return Tokenizers(load_byte_level(byte_level_path), file.read())
 
 
-class UnitAlignments(dict):
-    """Alignment of each unit met so far: tokens of A and B, groups as text, linked ids.
-
-    None stands for a unit that B does not keep.
-    """
+class Aligner:
+    """Encodes texts with both tokenizers and aligns the results."""
 
     def __init__(self, tokenizers: Tokenizers):
-        super().__init__()
-        self.ranks = tokenizers.ranks
-        self.size_a = {i: len(piece) for piece, i in self.ranks.items()}
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
-        self.bytes_b = piece_bytes(self.model)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        crossing = [p for p in map(self.model.id_to_piece, range(len(self.bytes_b)))
-                    if SPACE_SIGN in p.lstrip(SPACE_SIGN)]
-        if crossing:
-            raise ValueError(f"pieces reach over a space: {crossing[:3]}")
-
-    def __missing__(self, unit: str) -> tuple | None:
-        found = self.align(unit)
-        if len(unit) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_UNITS:
-                self.clear()
-            self[unit] = found
-        return found
-
-    def align(self, unit: str) -> tuple | None:
-        a = [i for piece in self.split(unit) for i in merge_piece(piece.encode(), self.ranks)]
-        # The model puts a space before what it is given, but not before nothing.
-        b = self.model.encode(unit[1:]) or [self.model.piece_to_id(SPACE_SIGN)]
-        if b"".join(map(self.bytes_b.__getitem__, b)) != unit.encode():
-            return None
-        ends = common_slices([self.size_a[i] for i in a], [len(self.bytes_b[i]) for i in b])
-        groups = ";".join(
-            f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}"
-            for (i, j), (k, m) in zip([(0, 0), *ends], ends))
-        links = np.array([(a[k - 1], b[m - 1]) for k, m in ends], dtype=np.int32)
-        return len(a), len(b), groups, links[:, 0].tobytes(), links[:, 1].tobytes()
-
-
-def _alignments(texts: pa.Array, known: UnitAlignments, units) -> pa.StructArray:
-    rows = []
-    for text in texts.to_pylist():
-        found = [known[u] for u in units(" " + text)] if text else [None]
-        rows.append((0, 0, "", b"", b"") if None in found else [
-            join(part) for join, part in zip((sum, sum, ";".join, b"".join, b"".join), zip(*found))])
-    n_a, n_b, groups, link_a, link_b = zip(*rows)
-
-    def lists(parts: Sequence[bytes]) -> pa.ListArray:
-        offsets = np.cumsum([0, *map(len, parts)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(parts), np.int32)))
-
-    return pa.StructArray.from_arrays(
-        [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
-         lists(link_a), lists(link_b)], ["n_a", "n_b", "groups", "link_a", "link_b"])
+        self.encode_a = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, special_tokens={},
+                                          mergeable_ranks=tokenizers.ranks).encode_ordinary
+        model = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
+        self.encode_b, self.bytes_b = model.encode, piece_bytes(model)
+        size_a = [0] * (max(tokenizers.ranks.values()) + 1)
+        for piece, i in tokenizers.ranks.items():
+            size_a[i] = len(piece)
+        self.sizes = size_a, list(map(len, self.bytes_b))
+        self.names = list(map(str, range(max(map(len, self.sizes)))))
+
+    def align(self, text: str | None) -> tuple[int, int, str, list[int], list[int]]:
+        """Numbers of tokens, groups as text, and the linked ids of A and of B."""
+        a, b = (self.encode_a(" " + text), self.encode_b(text)) if text else ([], [])
+        if text and b"".join(map(self.bytes_b.__getitem__, b)) != (" " + text).encode():
+            a, b = [], []
+        ends_a, ends_b = common_slices(*(map(size.__getitem__, ids) for size, ids in zip(self.sizes, (a, b))))
+        name_a, name_b = (list(map(self.names.__getitem__, ids)) for ids in (a, b))
+        groups, i, j = [], 0, 0
+        for k, m in zip(ends_a, ends_b):
+            groups.append(f"{name_a[i]}|{name_b[j]}" if k - i == m - j == 1
+                          else f"{','.join(name_a[i:k])}|{','.join(name_b[j:m])}")
+            i, j = k, m
+        return len(a), len(b), ";".join(groups), [a[k - 1] for k in ends_a], [b[m - 1] for m in ends_b]
+
+
+def _alignments(texts: pa.Array, aligner: Aligner) -> pa.StructArray:
+    kinds = pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())
+    columns = zip(*(aligner.align(text) for text in texts.to_pylist()))
+    return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                      ["n_a", "n_b", "groups", "link_a", "link_b"])
 
 
 def align_texts(docs: DataFrame, tokenizers: Tokenizers, text: str = "text",
@@ -169,10 +139,10 @@ def align_texts(docs: DataFrame, tokenizers: Tokenizers, text: str = "text",
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in keep)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, units = UnitAlignments(shared.value), regex.compile(UNIT_PATTERN).findall
+        aligner = Aligner(shared.value)
         for batch in small_batches(batches, BATCH_TEXTS):
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), _alignments(batch.column(text), known, units)],
+                [*(batch.column(c) for c in keep), _alignments(batch.column(text), aligner)],
                 [*keep, out])
 
     return docs.mapInArrow(align, f"{fields}, `{out}` {ALIGNMENT}")
