@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +69,17 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(pieces.get_piece_size()) for piece in [pieces.id_to_piece(i)]]
 
 
-def common_slices(lengths_a: Iterable[int], lengths_b: Iterable[int]) -> tuple[list[int], list[int]]:
-    """Where the groups of two token lists over the same bytes end, in A and in B."""
-    a = dict(zip(accumulate(lengths_a), count(1)))
-    b = dict(zip(accumulate(lengths_b), count(1)))
-    common = list(filter(b.__contains__, a))  # ends rise, so these are in order
-    return list(map(a.__getitem__, common)), list(map(b.__getitem__, common))
+def common_slices(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the groups of two token lists over the same bytes end, in A and in B.
+
+    Each list gets a dictionary from the byte where a token ends to the token's number. An end is its
+    own hash, so the dictionaries are arrays, and their keys are intersected in order.
+    """
+    size = int(ends_a[-1]) + 1 if len(ends_a) else 0
+    a, b = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    a[ends_a], b[ends_b] = np.arange(1, len(ends_a) + 1), np.arange(1, len(ends_b) + 1)
+    common = np.flatnonzero((a > 0) & (b > 0))
+    return a[common], b[common]
 
 
 @dataclass(frozen=True)
@@ -99,32 +103,40 @@ class Aligner:
                                           mergeable_ranks=tokenizers.ranks).encode_ordinary
         model = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
         self.encode_b, self.bytes_b = model.encode, piece_bytes(model)
-        size_a = [0] * (max(tokenizers.ranks.values()) + 1)
+        size_a = np.zeros(max(tokenizers.ranks.values()) + 1, np.int64)
         for piece, i in tokenizers.ranks.items():
             size_a[i] = len(piece)
-        self.sizes = size_a, list(map(len, self.bytes_b))
-        self.names = list(map(str, range(max(map(len, self.sizes)))))
+        self.sizes = size_a, np.array(list(map(len, self.bytes_b)))
+        #: Each id as text, with the sign behind it: within a group, between its halves, at its end.
+        self.width = max(map(len, self.sizes))
+        self.names = [f"{i}{sign}" for sign in ",|;" for i in range(self.width)]
 
-    def align(self, text: str | None) -> tuple[int, int, str, list[int], list[int]]:
+    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray, np.ndarray]:
         """Numbers of tokens, groups as text, and the linked ids of A and of B."""
         a, b = (self.encode_a(" " + text), self.encode_b(text)) if text else ([], [])
         if text and b"".join(map(self.bytes_b.__getitem__, b)) != (" " + text).encode():
             a, b = [], []
-        ends_a, ends_b = common_slices(*(map(size.__getitem__, ids) for size, ids in zip(self.sizes, (a, b))))
-        name_a, name_b = (list(map(self.names.__getitem__, ids)) for ids in (a, b))
-        groups, i, j = [], 0, 0
-        for k, m in zip(ends_a, ends_b):
-            groups.append(f"{name_a[i]}|{name_b[j]}" if k - i == m - j == 1
-                          else f"{','.join(name_a[i:k])}|{','.join(name_b[j:m])}")
-            i, j = k, m
-        return len(a), len(b), ";".join(groups), [a[k - 1] for k in ends_a], [b[m - 1] for m in ends_b]
+        a, b = np.array(a, np.int32), np.array(b, np.int32)
+        ends_a, ends_b = common_slices(*(np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b))))
+        link_a, link_b = a[ends_a - 1], b[ends_b - 1]
+        # A group's tokens of A stand behind all groups before it, its tokens of B behind those of A too.
+        before_b = np.repeat(np.append(0, ends_b[:-1]), np.diff(ends_a, prepend=0)) if len(a) else a
+        before_a = np.repeat(ends_a, np.diff(ends_b, prepend=0))
+        a[ends_a - 1] += self.width
+        b[ends_b - 1] += 2 * self.width
+        line = np.empty(len(a) + len(b), np.int32)
+        line[np.arange(len(a)) + before_b], line[np.arange(len(b)) + before_a] = a, b
+        groups = "".join(map(self.names.__getitem__, line.tolist()))
+        return len(a), len(b), groups[:-1], link_a, link_b
 
 
 def _alignments(texts: pa.Array, aligner: Aligner) -> pa.StructArray:
-    kinds = pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())
-    columns = zip(*(aligner.align(text) for text in texts.to_pylist()))
-    return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                      ["n_a", "n_b", "groups", "link_a", "link_b"])
+    n_a, n_b, groups, link_a, link_b = zip(*(aligner.align(text) for text in texts.to_pylist()))
+    offsets = pa.array(np.cumsum([0, *map(len, link_a)]), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
+         *(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (link_a, link_b))],
+        ["n_a", "n_b", "groups", "link_a", "link_b"])
 
 
 def align_texts(docs: DataFrame, tokenizers: Tokenizers, text: str = "text",
@@ -172,14 +184,18 @@ def add_link_counts(links: DataFrame, counts: DataFrame) -> DataFrame:
     shared = links.sparkSession.sparkContext.broadcast(
         (codes[order], table["count"].to_numpy(np.int64)[order], table["best"].to_numpy(bool)[order]))
 
-    @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
-    def support(link_a: pa.Array, link_b: pa.Array) -> pa.Array:
+    def looked_up(link_a: pa.Array, link_b: pa.Array) -> pa.StructArray:
         known, count, best = shared.value
         ends = np.concatenate(([0], np.cumsum(link_a.value_lengths().to_numpy())))
         place = np.searchsorted(known, _pair_codes(*(x.flatten().to_numpy() for x in (link_a, link_b))))
         sums = [np.concatenate(([0], np.cumsum(x[place], dtype=np.int64)))[ends] for x in (best, count)]
         return pa.StructArray.from_arrays([pa.array(np.diff(x)) for x in sums], ["n_best", "count_sum"])
 
+    @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
+    def support(link_a: pa.Array, link_b: pa.Array) -> pa.Array:
+        return pa.concat_arrays([looked_up(link_a[i:i + BATCH_TEXTS], link_b[i:i + BATCH_TEXTS])
+                                 for i in range(0, max(1, len(link_a)), BATCH_TEXTS)])
+
     return links.withColumn("support", support.asNondeterministic()("link_a", "link_b"))
 
 
