@@ -23,8 +23,12 @@ from headliner.operators import sampling as S
 from headliner.operators import tfidf as TF
 from headliner.operators.dataset import PrepareConfig
 from headliner.operators.vectorize import vectorizer
+from headliner.plans.common import KEY, article_texts
 from headliner.plans.splitting import PREPARE_DATASET_SQL, prepared
+from headliner.session import work_path
 from headliner.sources import stores
+from headliner.sources.tables import ARTICLES_SCHEMA
+from headliner.streaming.classification import classify_texts, read_predictions, start_classification
 
 SPLIT_KEYS = ["row_id", "split"]
 
@@ -203,22 +207,44 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_articles(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every distinct article outside the train split with a saved model bundle.
+    """Score every distinct article that the model has not learnt from with a saved model bundle.
 
-    Without ``model_path`` the logistic baseline is fitted and saved first. Articles with a
+    With ``model_path`` those are all articles of the table. Without it the logistic baseline is
+    fitted and saved first, and the articles outside its train split are scored. Articles with a
     null text are scored as an all-zero feature vector.
     """
     if model_path is None:
         fit = fit_on_train(spark, data_dir)
-        examples, model_path = fit.examples, f"{fit.path}/logistic"
-        M.save_bundle(model_path, _fit_logistic(fit), fit.vocabulary, fit.labels)
+        model_path = saved_logistic(fit)
+        unseen = fit.examples.where(F.col("split") != "train").select(
+            F.col("row_id").cast("bigint").alias(KEY), "text")
     else:
-        examples, _, _ = prepared(spark, data_dir)
-    model, _, labels = M.load_bundle(spark, model_path)
-    unseen = examples.where(F.col("split") != "train").select("row_id", "text")
-    pred = M.predictions(model, unseen, labels, ["row_id"])
-    return pred.select(F.col("row_id").cast("bigint").alias("article_id"), "predicted",
-                       F.col("probability").alias("score"))
+        unseen = article_texts(spark, data_dir)
+    return classify_texts(unseen, M.load_bundle(spark, model_path)) \
+        .withColumnRenamed("probability", "score")
+
+
+def saved_logistic(fit: Fitted) -> str:
+    """Fit the logistic baseline and save it as a bundle; returns the bundle's path."""
+    path = f"{fit.path}/logistic"
+    M.save_bundle(path, _fit_logistic(fit), fit.vocabulary, fit.labels)
+    return path
+
+
+def classify_incoming_articles(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                               path: str | None = None) -> DataFrame:
+    """Read the articles as a stream, classify each once with a saved bundle and return all predictions.
+
+    Predictions and the stream's checkpoint lie under ``path``; a later call with the same ``path``
+    only classifies articles that have arrived since. Without ``model_path`` the logistic baseline
+    is fitted and saved first.
+    """
+    model_path = model_path or saved_logistic(fit_on_train(spark, data_dir))
+    path = path or work_path(spark, "incoming")
+    # A stream takes a single file only from a pattern; this one matches the table's name alone.
+    articles = spark.readStream.schema(ARTICLES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/articles.parque[t]")
+    start_classification(articles, model_path, f"{path}/predictions", f"{path}/checkpoint").awaitTermination()
+    return read_predictions(spark, f"{path}/predictions")
 
 
 _STOP = ", ".join(f"'{w}'" for w in STOP_WORDS)

@@ -13,7 +13,7 @@ from itertools import islice
 from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,19 @@ from headliner.sources.tables import ARTICLE_COLUMNS, ARTICLES_SCHEMA
 CORRUPT = "_corrupt_record"
 
 
+def parsed_lines(lines: DataFrame, schema: T.StructType = ARTICLES_SCHEMA,
+                 line_col: str = "line") -> tuple[DataFrame, Column]:
+    """``lines`` without blank ones, with the parsed ``_rec``, and whether a line is broken.
+
+    A line is broken unless it is a JSON object of the declared schema.
+    """
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    parsed = lines.where(F.trim(F.col(line_col)) != "").withColumn(
+        "_rec", F.from_json(F.col(line_col), with_corrupt,
+                            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+    return parsed, F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT}").isNotNull()
+
+
 def parse_json_lines(lines: DataFrame, schema: T.StructType = ARTICLES_SCHEMA,
                      line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) from a table of JSON text lines.
@@ -29,11 +42,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType = ARTICLES_SCHEMA,
     Blank lines are skipped. A line that is not a JSON object of the declared
     schema goes to the quarantine with every other column of its row.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = lines.where(F.trim(F.col(line_col)) != "").withColumn(
-        "_rec", F.from_json(F.col(line_col), with_corrupt,
-                            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
-    bad = F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT}").isNotNull()
+    parsed, bad = parsed_lines(lines, schema, line_col)
     others = [c for c in lines.columns if c != line_col]
     records = parsed.where(~bad).select(*[F.col(f"_rec.{f.name}").alias(f.name) for f in schema.fields],
                                         *others)

@@ -149,7 +149,7 @@ def test_saved_models_score_without_fitting(spark, sf0001, monkeypatch):
     M.save_bundle(f"{fit.path}/saved", P._fit_logistic(fit), fit.vocabulary, fit.labels)
     monkeypatch.setattr(P, "fit_examples", None)
     scores = P.score_new_articles(spark, sf0001, f"{fit.path}/saved")
-    assert scores.count() == fit.examples.where("split <> 'train'").count()
+    assert sorted(r.article_id for r in scores.collect()) == sorted(int(r.row_id) for r in fit.examples.collect())
     report = P.evaluate_test_split(spark, sf0001, network)
     classes = report.where("category NOT IN ('accuracy', 'macro avg', 'weighted avg')")
     assert classes.agg(F.sum("support")).first()[0] == fit.examples.where("split = 'test'").count()

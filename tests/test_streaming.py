@@ -1,10 +1,16 @@
-"""The streaming ingest takes each dump once, quarantines bad lines and survives restarts."""
+"""Streams store and classify each article once, whatever the batches, repeats and restarts."""
 
 from __future__ import annotations
 
 import json
 import os
 
+import pytest
+
+from headliner.operators import models as M
+from headliner.plans import training as P
+from headliner.sources.tables import ARTICLES_SCHEMA
+from headliner.streaming import classification as C
 from headliner.streaming.articles import read_ingested, start_article_ingest
 
 
@@ -19,16 +25,54 @@ def _article(i: int) -> str:
                        "date": "2020-01-02", "crawled_at": "2020-01-03T00:00:00.000000Z"})
 
 
-def test_stream_ingests_new_files_once(spark, tmp_path):
+@pytest.mark.parametrize("files_at_once", [1, 10])
+def test_ingest_stores_each_record_once(spark, tmp_path, files_at_once):
     src, out, bad, ckpt = (str(tmp_path / n) for n in ("src", "out", "bad", "ckpt"))
     os.makedirs(src)
+
+    def ingest():
+        start_article_ingest(spark, src, out, bad, ckpt, max_files_per_trigger=files_at_once).awaitTermination()
+        return sorted(r.article_id for r in read_ingested(spark, out).collect())
+
     # Made-up dumps for the test; the broken lines are deliberately corrupted.
-    _dump(src, "a.jsonl", [_article(1), _article(2), "{broken", ""])
-    start_article_ingest(spark, src, out, bad, ckpt).awaitTermination()
-    assert sorted(r.article_id for r in read_ingested(spark, out).collect()) == [1, 2]
-    _dump(src, "b.jsonl", [_article(2), _article(3), "not json"])
-    start_article_ingest(spark, src, out, bad, ckpt).awaitTermination()
-    assert sorted(r.article_id for r in read_ingested(spark, out).collect()) == [1, 2, 3]
-    assert spark.read.parquet(out).count() == 4
-    quarantined = sorted(r.line for r in spark.read.parquet(bad).collect())
-    assert quarantined == ["not json", "{broken"]
+    _dump(src, "a.jsonl", [_article(1), _article(2), _article(1), "{broken", "{broken", ""])
+    _dump(src, "b.jsonl", [_article(2), _article(4)])
+    assert ingest() == [1, 2, 4]
+    _dump(src, "c.jsonl", [_article(2), _article(3), "not json", _article(1)])
+    assert ingest() == [1, 2, 3, 4]
+    assert ingest() == [1, 2, 3, 4]
+    row = read_ingested(spark, out).where("article_id = 3").first()
+    assert (row.headline, row.authors, str(row.date)) == ("h 3", "", "2020-01-02")
+    quarantined = sorted((r.file, r.line) for r in spark.read.parquet(bad).collect())
+    assert quarantined == [("a.jsonl", "{broken"), ("c.jsonl", "not json")]
+
+
+def test_stream_gives_the_predictions_of_the_whole_table(spark, sf0001, tmp_path, monkeypatch):
+    model = P.saved_logistic(P.fit_on_train(spark, sf0001))
+    table = spark.read.parquet(f"{sf0001}/articles.parquet")
+    wanted = sorted(map(tuple, P.score_new_articles(spark, sf0001, model).collect()))
+    assert len(wanted) == table.select("article_id").distinct().count()
+    monkeypatch.setattr(M, "fit_logistic", None)
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+
+    def classify():
+        arriving = spark.readStream.schema(ARTICLES_SCHEMA).option("maxFilesPerTrigger", 2).parquet(src)
+        C.start_classification(arriving, model, out, ckpt).awaitTermination()
+
+    table.where("article_id % 3 <> 0").repartition(3).write.parquet(src)
+    classify()
+    first = {r.article_id for r in C.read_predictions(spark, out).collect()}
+    assert 0 < len(first) < len(wanted)
+    table.repartition(3).write.mode("append").parquet(src)  # all again, with the rest
+    classify()
+    classify()
+    assert sorted(map(tuple, C.read_predictions(spark, out).collect())) == wanted
+
+
+def test_a_later_call_classifies_only_new_articles(spark, sf0001, tmp_path):
+    model = P.saved_logistic(P.fit_on_train(spark, sf0001))
+    path = str(tmp_path / "incoming")
+    first = P.classify_incoming_articles(spark, sf0001, model, path)
+    files = first.inputFiles()
+    again = P.classify_incoming_articles(spark, sf0001, model, path)
+    assert again.inputFiles() == files and again.select("article_id").distinct().count() == again.count()
