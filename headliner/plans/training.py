@@ -312,22 +312,19 @@ def network_rows(fit: Fitted) -> DataFrame:
 
 
 def train_network(fit: Fitted, settings: N.NetworkSettings = N.NetworkSettings(), patience: int = 5,
-                  rows: DataFrame | None = None, path: str | None = None,
-                  fit_rows: int = N.FIT_ROWS) -> NetworkRun:
+                  rows: DataFrame | None = None, path: str | None = None) -> NetworkRun:
     """Train with class-balanced resampling and early stopping, and save the best epoch's model.
 
-    At most about ``fit_rows`` train rows are used to fit, drawn from each class in proportion;
-    every valid row counts for the validation loss. Losses are means of batch means. ``rows``
-    is an earlier result of :func:`network_rows` for the same ``fit``.
+    Every train row takes part in the fit and every valid row counts for the validation loss.
+    Losses are means of batch means. ``rows`` is an earlier result of :func:`network_rows` for the same ``fit``.
     """
     spark = fit.examples.sparkSession
     path = path or f"{fit.path}/network"
     rows = network_rows(fit) if rows is None else rows
     width, classes = fit.vocabulary.count(), fit.labels.count()
-    sample = _bounded(rows.where("split = 'train'").drop("position"), fit_rows, settings.seed)
-    epochs = {r["epoch"]: r for r in N.fit_epochs(sample, width, classes, settings).collect()}
-    valid = N.score_epochs(rows.where("split = 'valid'"), {e: r["weights"] for e, r in epochs.items()},
-                           width)
+    epochs = N.fit_epochs(rows.where("split = 'train'"), width, classes, settings)
+    train_loss, packed = {e: loss for e, loss, _ in epochs}, {e: weights for e, _, weights in epochs}
+    valid = N.score_epochs(rows.where("split = 'valid'"), packed, width)
     batches = valid.groupBy("epoch", F.floor(F.col("position") / settings.batch_size)).agg(
         F.avg("loss").alias("loss"), F.count(F.lit(1)).alias("n"),
         F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("hits"))
@@ -335,7 +332,7 @@ def train_network(fit: Fitted, settings: N.NetworkSettings = N.NetworkSettings()
                                             (F.sum("hits") / F.sum("n")).alias("accuracy"))
     measured = measured.orderBy("epoch").collect()
     last, best = N.stopping_point([r["loss"] for r in measured], patience)
-    history = [(r["epoch"], epochs[r["epoch"]]["train_loss"], r["loss"], r["accuracy"],
+    history = [(r["epoch"], train_loss[r["epoch"]], r["loss"], r["accuracy"],
                 r["epoch"] == best) for r in measured[:last]]
     spark.createDataFrame(history, "epoch int, train_loss double, val_loss double, "
                                    "val_accuracy double, is_best boolean") \
@@ -344,7 +341,7 @@ def train_network(fit: Fitted, settings: N.NetworkSettings = N.NetworkSettings()
                           "epochs int, best_epoch int, best_val_loss double, "
                           "best_val_accuracy double, stopped_early boolean") \
         .write.mode("overwrite").parquet(f"{path}/summary")
-    weights = epochs[best]["weights"]
+    weights = packed[best]
     spark.createDataFrame([(best, weights)], "epoch int, weights binary") \
         .write.mode("overwrite").parquet(f"{path}/weights")
     fit.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
