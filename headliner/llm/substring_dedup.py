@@ -49,6 +49,25 @@ def split_repeats(code: np.ndarray, ids: np.ndarray, place: np.ndarray) -> tuple
     return np.sort(order[new]), np.sort(order[later])
 
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on: the upper ones compress to nothing."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(packed: list[bytes], kind: type) -> np.ndarray:
+    """All numbers of some packed rows, in their order."""
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+                           for x in packed] or [np.zeros(0, kind)])
+
+
+def _with_planes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    for name, kind in (("id", np.int64), ("place", np.int32)):
+        planes = [to_planes(np.frombuffer(x, kind)) for x in batch[name].to_pylist()]
+        batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(planes, pa.binary()))
+    return batch
+
+
 def window_entries(docs: DataFrame, buckets: int, window: int = WINDOW_WORDS) -> DataFrame:
     """Packed windows of (id, text): the earliest of each few thousand texts by the window's bucket.
 
@@ -68,11 +87,12 @@ def window_entries(docs: DataFrame, buckets: int, window: int = WINDOW_WORDS) ->
             ids = np.repeat(np.array([i for i, _ in found], np.int64), lengths)
             place = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
             first, later = split_repeats(code, ids, place)
-            yield pack(second[first], buckets, {"code": code[first], "id": ids[first], "place": place[first]})
+            yield _with_planes(pack(second[first], buckets, {
+                "code": code[first], "id": ids[first], "place": place[first]}))
             if len(later):
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array([buckets + chunk % 1000], pa.int32()), "code": pa.array([None], pa.binary()),
-                    "id": pa.array([ids[later].tobytes()]), "place": pa.array([place[later].tobytes()])})
+                    "id": pa.array([to_planes(ids[later])]), "place": pa.array([to_planes(place[later])])})
 
     return docs.mapInArrow(entries, schema("code", "id", "place"))
 
@@ -83,7 +103,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     buckets = bucket_count(docs)
 
     def repeats(rows: pa.Table) -> pa.Table:
-        ids, place = unpack(rows, "id", np.int64), unpack(rows, "place", np.int32)
+        ids, place = (from_planes(rows[c].to_pylist(), k) for c, k in (("id", np.int64), ("place", np.int32)))
         if not rows["code"].null_count:
             _, later = split_repeats(unpack(rows, "code", np.uint64), ids, place)
             ids, place = ids[later], place[later]
