@@ -20,8 +20,9 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.scored_rows(tables(spark, data_dir).epoch_scores)
 
 
-def _names(spark: SparkSession, data_dir: str, label: str = "label", out: str = "category"
-           ) -> DataFrame:
+def class_names(spark: SparkSession, data_dir: str, label: str = "label", out: str = "category"
+                ) -> DataFrame:
+    """Name of each class code of each run."""
     maps = tables(spark, data_dir).label_maps
     return bounded_broadcast(maps.select("run_id", F.col("label").alias(label),
                                          F.col("category").alias(out)))
@@ -58,13 +59,13 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str, swap_roles: bool = False) -> DataFrame:
     """Precision, recall, F1 and support per class on each run's final validation scores."""
-    rep = _report(_final_valid(spark, data_dir), _names(spark, data_dir), RUN, swap_roles)
+    rep = _report(_final_valid(spark, data_dir), class_names(spark, data_dir), RUN, swap_roles)
     return rep.select("run_id", "label", "category", "precision", "recall", "f1", "support")
 
 
 def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class report plus accuracy, macro and weighted average rows per run."""
-    rep = _report(_final_valid(spark, data_dir), _names(spark, data_dir), RUN)
+    rep = _report(_final_valid(spark, data_dir), class_names(spark, data_dir), RUN)
     return E.report_averages(rep, RUN)
 
 
@@ -81,8 +82,8 @@ def weak_classes(spark: SparkSession, data_dir: str, max_f1: float | None = 0.7)
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each (true, predicted) class pair on each run's final validation scores."""
     conf = E.confusion(_final_valid(spark, data_dir), RUN)
-    conf = conf.join(_names(spark, data_dir, "label", "true_category"), ["run_id", "label"], "left")
-    conf = conf.join(_names(spark, data_dir, "prediction", "predicted_category"),
+    conf = conf.join(class_names(spark, data_dir, "label", "true_category"), ["run_id", "label"], "left")
+    conf = conf.join(class_names(spark, data_dir, "prediction", "predicted_category"),
                      ["run_id", "prediction"], "left")
     return conf.select("run_id", "true_category", "predicted_category", "n")
 
@@ -90,8 +91,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and true class of every row of each run's last epoch, with names."""
     rows = E.last_epoch_rows(_scored(spark, data_dir))
-    rows = rows.join(_names(spark, data_dir, "label", "true_category"), ["run_id", "label"], "left")
-    rows = rows.join(_names(spark, data_dir, "prediction", "predicted_category"),
+    rows = rows.join(class_names(spark, data_dir, "label", "true_category"), ["run_id", "label"], "left")
+    rows = rows.join(class_names(spark, data_dir, "prediction", "predicted_category"),
                      ["run_id", "prediction"], "left")
     return rows.select("run_id", "split", "article_id", "label", "prediction", "true_category",
                        "predicted_category")
@@ -107,14 +108,14 @@ def early_stopping(spark: SparkSession, data_dir: str, patience: int = 1) -> Dat
     return E.early_stopping(epoch_losses(spark, data_dir), patience=patience)
 
 
-def _narrow(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows' narrow projection, persisted for jobs that aggregate it several times."""
     return E.narrow_scores(_scored(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and validation accuracy per run and epoch, with the change in validation loss."""
-    rows = _narrow(spark, data_dir)
+    rows = narrow_scores(spark, data_dir)
     losses = E.epoch_losses(rows)
     acc = E.accuracy(rows.where(F.col("split") == "valid"), ["run_id", "epoch"]).select(
         "run_id", "epoch", F.col("accuracy").alias("val_accuracy"))
@@ -124,7 +125,8 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("val_loss") - prev).alias("val_loss_change"))
 
 
-def _run_summary(rows: DataFrame, patience: int = 1) -> DataFrame:
+def summarise_runs(rows: DataFrame, patience: int = 1) -> DataFrame:
+    """Epochs, best epoch, and accuracy and macro metrics at it, for each run of scored rows."""
     stops = E.early_stopping(E.epoch_losses(rows), patience=patience)
     epochs = rows.groupBy("run_id").agg(F.max("epoch").cast("int").alias("epochs"))
     best = stops.join(epochs, "run_id").select("run_id", "epochs", "best_epoch")
@@ -152,7 +154,7 @@ def run_summary(spark: SparkSession, data_dir: str, log_path: str | None = None)
     from headliner.session import work_path
     from headliner.sources.tuning_logs import summary_to_long, write_log_runs
 
-    summary = _run_summary(_narrow(spark, data_dir))
+    summary = summarise_runs(narrow_scores(spark, data_dir))
     path = log_path or work_path(spark, "run_summary_log")
     stored = write_log_runs(summary_to_long(summary, sweep="scored_runs"), path)
     return stored.groupBy("run_stamp").agg(F.count(F.lit(1)).alias("_k")).select(
@@ -161,7 +163,7 @@ def run_summary(spark: SparkSession, data_dir: str, log_path: str | None = None)
 
 def best_epoch_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class validation report at each run's best epoch and at its last epoch."""
-    rows = _narrow(spark, data_dir)
+    rows = narrow_scores(spark, data_dir)
     stops = E.early_stopping(E.epoch_losses(rows), patience=1)
     last = rows.groupBy("run_id").agg(F.max("epoch").cast("int").alias("last"))
     kinds = stops.join(last, "run_id").select(
@@ -170,7 +172,7 @@ def best_epoch_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("last").alias("kind"), F.col("last").alias("epoch")))).alias("_k")
     ).select("run_id", "_k.kind", "_k.epoch")
     valid = rows.where(F.col("split") == "valid").join(bounded_broadcast(kinds), ["run_id", "epoch"])
-    rep = _report(valid, _names(spark, data_dir), ["run_id", "kind", "epoch"])
+    rep = _report(valid, class_names(spark, data_dir), ["run_id", "kind", "epoch"])
     return rep.select("run_id", "kind", F.col("epoch").cast("int"), "category", "precision",
                       "recall", "f1", "support")
 
@@ -221,7 +223,7 @@ final_valid AS (SELECT s.* FROM scored s JOIN last l ON s.run_id = l.run_id AND
 """
 
 
-def _metrics_sql(source: str, group: str) -> str:
+def metrics_sql(source: str, group: str) -> str:
     return f"""
 conf AS (SELECT {group}, label, prediction, count(*) AS n FROM {source} GROUP BY ALL),
 sides AS (SELECT {group}, label AS cls, n AS t, 0 AS p,
@@ -251,19 +253,19 @@ FROM scored GROUP BY ALL
 """
 
 WEIGHTED_F1_SQL = f"""
-WITH {_SCORED}, {_metrics_sql('scored', 'run_id, epoch, split')}
+WITH {_SCORED}, {metrics_sql('scored', 'run_id, epoch, split')}
 SELECT run_id, epoch, split, sum(f1 * true_n) / sum(true_n) AS weighted_f1 FROM metrics GROUP BY ALL
 """
 
 CLASS_REPORT_SQL = f"""
-WITH {_SCORED}, {_metrics_sql('final_valid', 'run_id')}
+WITH {_SCORED}, {metrics_sql('final_valid', 'run_id')}
 SELECT m.run_id, CAST(m.cls AS INTEGER) AS label, lm.category, m.precision, m.recall, m.f1,
        CAST(m.true_n AS BIGINT) AS support
 FROM metrics m LEFT JOIN label_maps lm ON m.run_id = lm.run_id AND m.cls = lm.label
 """
 
 REPORT_AVERAGES_SQL = f"""
-WITH {_SCORED}, {_metrics_sql('final_valid', 'run_id')},
+WITH {_SCORED}, {metrics_sql('final_valid', 'run_id')},
 rep AS (SELECT m.*, lm.category FROM metrics m
         LEFT JOIN label_maps lm ON m.run_id = lm.run_id AND m.cls = lm.label)
 SELECT run_id, category, precision, recall, f1, CAST(true_n AS BIGINT) AS support FROM rep
@@ -277,7 +279,7 @@ SELECT run_id, 'weighted avg', sum(precision * true_n) / sum(true_n), sum(recall
 """
 
 WEAK_CLASSES_SQL = f"""
-WITH {_SCORED}, {_metrics_sql('final_valid', 'run_id')},
+WITH {_SCORED}, {metrics_sql('final_valid', 'run_id')},
 rep AS (SELECT m.run_id, lm.category, m.f1, CAST(m.true_n AS BIGINT) AS support FROM metrics m
         LEFT JOIN label_maps lm ON m.run_id = lm.run_id AND m.cls = lm.label WHERE m.f1 < 0.7)
 SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY f1, category) AS INTEGER) AS rank,
@@ -356,7 +358,7 @@ RUN_SUMMARY_SQL = f"""
 WITH {_SCORED}, {_LOSSES}, {_STOPPING},
 ep AS (SELECT run_id, CAST(max(epoch) AS INTEGER) AS epochs FROM scored GROUP BY run_id),
 at_best AS (SELECT s.* FROM scored s JOIN best b ON s.run_id = b.run_id AND s.epoch = b.best_epoch),
-{_metrics_sql('at_best', 'run_id, split')},
+{metrics_sql('at_best', 'run_id, split')},
 macro AS (SELECT run_id, split, sum(tp) / sum(true_n) AS accuracy, avg(precision) AS precision,
                  avg(recall) AS recall, avg(f1) AS f1 FROM metrics GROUP BY ALL)
 SELECT b.run_id, ep.epochs, b.best_epoch,
@@ -372,7 +374,7 @@ kinds AS (SELECT run_id, 'best' AS kind, best_epoch AS epoch FROM best
           UNION ALL SELECT run_id, 'last', CAST(last AS INTEGER) FROM last),
 v AS (SELECT s.*, k.kind FROM scored s JOIN kinds k ON s.run_id = k.run_id AND s.epoch = k.epoch
       WHERE s.split = 'valid'),
-{_metrics_sql('v', 'run_id, kind, epoch')}
+{metrics_sql('v', 'run_id, kind, epoch')}
 SELECT m.run_id, m.kind, CAST(m.epoch AS INTEGER) AS epoch, lm.category, m.precision, m.recall, m.f1,
        CAST(m.true_n AS BIGINT) AS support
 FROM metrics m LEFT JOIN label_maps lm ON m.run_id = lm.run_id AND m.cls = lm.label
@@ -387,7 +389,7 @@ FROM r
 """
 
 REPORT_STORE_SQL = f"""
-WITH {_SCORED}, {_metrics_sql('final_valid', 'run_id')}
+WITH {_SCORED}, {metrics_sql('final_valid', 'run_id')}
 SELECT m.run_id, lm.category, m.precision, m.recall, m.f1, CAST(m.true_n AS BIGINT) AS support
 FROM metrics m LEFT JOIN label_maps lm ON m.run_id = lm.run_id AND m.cls = lm.label
 WHERE m.run_id = (SELECT min(run_id) FROM label_maps)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headliner.functions.text import STOP_WORDS
 from headliner.operators import tfidf as TF
 from headliner.plans.common import KEY, article_texts, labelled_records, tables
+from headliner.session import work_path
 
 
 def _tokens(spark: SparkSession, data_dir: str, stop: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -77,6 +79,36 @@ def category_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return TF.top_terms_per_class(weights, None, vocab, KEY, "label_category", k=k)
 
 
+def category_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine of the summed TF-IDF weights of every two raw categories, and whether they share a group.
+
+    Only sums for each category and term are multiplied: at most categories x vocabulary rows.
+    """
+    recs = labelled_records(spark, data_dir).select(KEY, "text", "category")
+    keys = [KEY, "category"]
+    counts = TF.ngram_counts(TF.analyze_text(recs, keys, "text"), keys)
+    vocab = TF.fit_idf(TF.fit_vocabulary(counts), _n_docs(spark, data_dir))
+    sums = TF.tfidf_transform(counts, vocab, keys).groupBy("category", "term_id").agg(F.sum("weight").alias("w"))
+    path = work_path(spark, "category_profiles")
+    sums.write.parquet(path)
+    profile = spark.read.parquet(path)
+    norm = profile.groupBy("category").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    unit = profile.join(norm, "category").select("category", "term_id", (F.col("w") / F.col("norm")).alias("w"))
+    a, b = (unit.select("term_id", F.col("category").alias(f"category_{x}"), F.col("w").alias(f"w_{x}")) for x in "ab")
+    found = a.join(b, "term_id").where("category_a < category_b").groupBy("category_a", "category_b") \
+        .agg(F.sum(F.col("w_a") * F.col("w_b")).alias("similarity"))
+    groups = tables(spark, data_dir).category_groups
+    names = recs.select("category").distinct().join(
+        groups.select(F.col("raw_category").alias("category"), "group_name"), "category", "left")
+    every = names.agg(F.collect_list(F.struct("category", "group_name")).alias("all"))  # categories only
+    pairs = every.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b")) \
+        .where("a.category < b.category").select(
+            F.col("a.category").alias("category_a"), F.col("b.category").alias("category_b"),
+            (F.col("a.group_name") == F.col("b.group_name")).alias("same_group"))
+    return pairs.join(found, ["category_a", "category_b"], "left").select(
+        "category_a", "category_b", F.coalesce("similarity", F.lit(0.0)).alias("similarity"), "same_group")
+
+
 _STOP = ", ".join(f"'{w}'" for w in STOP_WORDS)
 
 # Reference statements: text, tokens, n-gram counts, vocabulary, idf and weights.
@@ -134,3 +166,17 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY weight_su
            FROM sums)
 SELECT category, CAST(rank AS INTEGER) AS rank, term, weight_sum FROM ranked WHERE rank <= 10
 """
+
+CATEGORY_SIMILARITY_SQL = f"""
+WITH {_TFIDF_CTES},
+sums AS (SELECT r.category, w.term_id, sum(w.weight) AS w FROM weights w JOIN recs r USING (article_id) GROUP BY ALL),
+unit AS (SELECT category, term_id, w / sqrt(sum(w * w) OVER (PARTITION BY category)) AS w FROM sums),
+dots AS (SELECT a.category AS a, b.category AS b, sum(a.w * b.w) AS dot FROM unit a JOIN unit b USING (term_id)
+         WHERE a.category < b.category GROUP BY ALL),
+cats AS (SELECT DISTINCT r.category, g.group_name FROM recs r
+         LEFT JOIN category_groups g ON r.category = g.raw_category)
+SELECT a.category AS category_a, b.category AS category_b, coalesce(d.dot, 0) AS similarity,
+       a.group_name = b.group_name AS same_group
+FROM cats a JOIN cats b ON a.category < b.category
+LEFT JOIN dots d ON d.a = a.category AND d.b = b.category
+"""
