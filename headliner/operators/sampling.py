@@ -9,8 +9,9 @@ quotas are computed on the class table (one row per class) and ranks come from
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headliner.functions.rng import uniform
@@ -63,6 +64,41 @@ def split_quotas(class_counts: DataFrame, class_col: str, train_prop: float) ->
     return d.select(class_col, "n", "train", "valid", "test")
 
 
+def within_ranks(records: DataFrame, class_col: str, key_col: str, draw: Column, ranks: DataFrame,
+                 names: Sequence[str]) -> DataFrame:
+    """Add ``_within``: for each of ``names``, whether a row is among that many lowest draws of its class.
+
+    ``ranks`` has one row for each class: its size ``n``, and a number of rows for each name. Only the
+    draw at each of those ranks is looked for, so the records are neither sorted nor shuffled: draws are
+    counted in narrow ranges, and just the range that holds a rank is sorted. Ties go by key.
+    """
+    draws = records.select(class_col, key_col, draw.alias("_u"))
+    buckets = buckets_for(ranks.agg(F.max("n")).first()[0] or 0)
+    draws = draws.withColumn("_range", random_bucket(F.col("_u"), buckets))
+    counts = draws.groupBy(class_col, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    lower = Window.partitionBy(class_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
+    wanted = ranks.select(class_col, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("_name"), F.col(name).alias("_rank")) for name in names])))
+    hit = null_safe_join(counts, wanted, [class_col]) \
+        .where((F.col("_before") < F.col("_rank")) & (F.col("_rank") <= F.col("_before") + F.col("_n"))) \
+        .select(class_col, "_range", "_name", (F.col("_rank") - F.col("_before")).alias("_place"))
+    order = Window.partitionBy(class_col, "_name").orderBy("_u", key_col)
+    last = null_safe_join(draws, bounded_broadcast(hit), [class_col, "_range"]) \
+        .withColumn("_row", F.row_number().over(order)).where("_row = _place")
+    cuts = last.groupBy(class_col).agg(*[F.max(F.when(
+        F.col("_name") == name, F.struct(F.col("_u").alias("u"), F.col(key_col).alias("key")))).alias(f"_{name}")
+        for name in names])
+    joined = null_safe_join(records.withColumn("_u", draw), bounded_broadcast(cuts), [class_col], "left")
+
+    def within(name: str) -> Column:
+        u, key = F.col(f"_{name}.u"), F.col(f"_{name}.key")
+        return F.coalesce((F.col("_u") < u) | ((F.col("_u") == u) & (F.col(key_col) <= key)), F.lit(False))
+
+    return joined.withColumn("_within", F.struct(*[within(n).alias(n) for n in names])) \
+        .drop("_u", *[f"_{n}" for n in names])
+
+
 def stratified_split(records: DataFrame, class_col: str, key_col: str,
                      train_prop: float = 0.8, seed: int = 42, out: str = "split") -> DataFrame:
     """Assign every record to train, valid or test with exact per-class quotas.
@@ -72,16 +108,12 @@ def stratified_split(records: DataFrame, class_col: str, key_col: str,
     ``valid`` to valid, the rest to test.
     """
     counts = records.groupBy(class_col).agg(F.count(F.lit(1)).alias("n"))
-    quotas = bounded_broadcast(split_quotas(counts, class_col, train_prop))
-    buckets = buckets_for(quotas.agg(F.max("n")).first()[0] or 0)
-    u = uniform(seed, "split", key_col)
-    ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
-                        random_bucket(F.col("_u"), buckets), out="_rank")
-    j = null_safe_join(ranked, quotas.select(class_col, "train", "valid"), [class_col])
-    split = (F.when(F.col("_rank") < F.col("train"), F.lit("train"))
-             .when(F.col("_rank") < F.col("train") + F.col("valid"), F.lit("valid"))
+    quotas = split_quotas(counts, class_col, train_prop).withColumn("valid", F.col("train") + F.col("valid"))
+    ranks = bounded_broadcast(quotas.select(class_col, "n", "train", "valid"))
+    chosen = within_ranks(records, class_col, key_col, uniform(seed, "split", key_col), ranks, ("train", "valid"))
+    split = (F.when(F.col("_within.train"), F.lit("train")).when(F.col("_within.valid"), F.lit("valid"))
              .otherwise(F.lit("test")))
-    return j.withColumn(out, split).drop("_u", "_rank", "train", "valid")
+    return chosen.withColumn(out, split).drop("_within")
 
 
 def sample_per_class(records: DataFrame, class_col: str, key_col: str, frac: float,
@@ -89,13 +121,9 @@ def sample_per_class(records: DataFrame, class_col: str, key_col: str, frac: flo
     """Exactly ``round_half_even(frac * n)`` rows of each class, without replacement."""
     counts = records.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn("_take", F.bround(F.lit(float(frac)) * F.col("_n"), 0).cast("bigint"))
-    takes = bounded_broadcast(counts.select(class_col, "_n", "_take"))
-    buckets = buckets_for(takes.agg(F.max("_n")).first()[0] or 0)
-    u = uniform(seed, purpose, key_col)
-    ranked = exact_rank(records.withColumn("_u", u), [class_col], ["_u", key_col],
-                        random_bucket(F.col("_u"), buckets), out="_rank")
-    j = null_safe_join(ranked, takes.select(class_col, "_take"), [class_col])
-    return j.where(F.col("_rank") < F.col("_take")).drop("_u", "_rank", "_take")
+    takes = bounded_broadcast(counts.select(class_col, F.col("_n").alias("n"), F.col("_take").alias("take")))
+    return within_ranks(records, class_col, key_col, uniform(seed, purpose, key_col), takes, ("take",)) \
+        .where("_within.take").drop("_within")
 
 
 def class_weights(records: DataFrame, class_col: str, balance: float = 0.3) -> DataFrame:
