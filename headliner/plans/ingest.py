@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headliner.operators.validation import validate_articles as check
@@ -10,7 +11,7 @@ from headliner.plans.common import tables
 from headliner.session import work_path
 from headliner.sources import articles as SA
 from headliner.sources.stores import read_partition, write_partitioned
-from headliner.sources.tables import ARTICLES_SCHEMA
+from headliner.sources.tables import ARTICLE_COLUMNS, ARTICLES_SCHEMA
 
 VALIDATION_SCHEMA = T.StructType([
     *ARTICLES_SCHEMA.fields,
@@ -20,6 +21,10 @@ VALIDATION_SCHEMA = T.StructType([
 ])
 
 
+ARCHIVE_LINES_SCHEMA = T.StructType([
+    *ARTICLES_SCHEMA.fields, *SA.ZIP_LINES_SCHEMA.fields, T.StructField("kind", T.StringType())])
+
+
 def validate_articles(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Check every distinct article; write clean and quarantined records apart, with reasons."""
     t = tables(spark, data_dir)
@@ -42,13 +47,20 @@ def ingest_article_archives(spark: SparkSession, path: str, quarantine_path: str
                             ) -> DataFrame:
     """Records of every JSON Lines member of every zip archive under ``path``.
 
-    Unparsable lines are always kept: under ``quarantine_path``, or else in a new folder under
-    ``headliner/archive_quarantine`` in the checkpoint folder.
+    Archives are read once: their parsed lines are written to the checkpoint folder, the broken ones
+    apart, and both are read from there. Broken lines are always kept: under ``quarantine_path``,
+    or else in a new folder under ``headliner/archive_quarantine`` in the checkpoint folder.
     """
-    records, quarantine = SA.read_zipped_articles(spark, path)
-    quarantine.write.mode("overwrite").parquet(
-        quarantine_path or work_path(spark, "archive_quarantine"))
-    return records
+    parsed, broken = SA.parsed_lines(SA.zipped_lines(spark, path))
+    stored = work_path(spark, "archive_lines")
+    write_partitioned(parsed.select(
+        *[F.col(f"_rec.{c}").alias(c) for c in ARTICLE_COLUMNS], "archive", "member",
+        F.when(broken, F.col("line")).alias("line"),
+        F.when(broken, "broken").otherwise("record").alias("kind")), stored, "kind")
+    read_partition(spark, stored, ARCHIVE_LINES_SCHEMA, "kind", "broken").select("archive", "member", "line") \
+        .write.mode("overwrite").parquet(quarantine_path or work_path(spark, "archive_quarantine"))
+    return read_partition(spark, stored, ARCHIVE_LINES_SCHEMA, "kind", "record").select(
+        *ARTICLE_COLUMNS, "archive", "member")
 
 
 _WORDS = r"len(regexp_extract_all({c}, '[^\t-\r\x1c-\x1f\x85\p{{Z}}]+'))"

@@ -100,18 +100,13 @@ def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                                   ("line", pa.string())]))
 
 
-def read_zipped_articles(spark: SparkSession, path: str, glob: str = "*.zip",
-                         schema: T.StructType = ARTICLES_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """Read many zip archives of JSON Lines members in parallel.
-
-    Archives are not splittable, so the file source packs whole archives into
-    tasks by size (``spark.sql.files.maxPartitionBytes``): ``binaryFile`` loads one, a Python worker lists its
-    members and splits them into lines (Arrow batches), and the JVM parses the
-    lines with the declared schema. An archive must fit in a task's memory.
-    Returns (records with ``archive`` and ``member``, quarantine).
+def zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """The lines of every member of many zip archives, with ``archive`` and ``member``.
+
+    Archives are not splittable, so the file source packs whole archives into tasks by size
+    (``spark.sql.files.maxPartitionBytes``): ``binaryFile`` loads one, and a Python worker lists its
+    members and splits them into lines. An archive must fit in a task's memory.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    lines = files.mapInArrow(_unzip_batches, ZIP_LINES_SCHEMA)
-    records, quarantine = parse_json_lines(lines, schema)
-    return records.select(*ARTICLE_COLUMNS, "archive", "member"), quarantine
+    return files.mapInArrow(_unzip_batches, ZIP_LINES_SCHEMA)

@@ -13,10 +13,20 @@ def test_broken_lines_are_kept_and_long_members_are_read_whole(spark, tmp_path,
     (tmp_path / "in").mkdir()
     with zipfile.ZipFile(tmp_path / "in" / "a.zip", "w") as archive:
         archive.writestr("dump.json", "\r\n".join([*lines[:20], '{"article_id": ', *lines[20:]]))
-    kept = str(tmp_path / "quarantine")
+    kept, opened, unzip = str(tmp_path / "quarantine"), str(tmp_path / "opened"), articles._unzip_batches
+
+    def counted(batches):
+        for batch in batches:
+            with open(opened, "a") as log:
+                log.write("read\n" * batch.num_rows)
+            yield from unzip(iter([batch]))
+
+    monkeypatch.setattr(articles, "_unzip_batches", counted)
     records = ingest.ingest_article_archives(spark, str(tmp_path / "in"), kept)
     assert sorted(r.article_id for r in records.collect()) == list(range(50))
     assert [r.line for r in spark.read.parquet(kept).collect()] == ['{"article_id": ']
+    with open(opened) as log:
+        assert log.read() == "read\n"  # once, for records and broken lines alike
 
 
 def test_swapped_support_counts_predictions(spark, sf0001):
