@@ -49,6 +49,21 @@ def test_vectors_equal_long_form_weights(spark, fitted):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
 
 
+def test_feature_vectors_hold_every_weight(spark, sf0001):
+    from headliner.plans import features
+
+    want = {}
+    for r in features.tfidf_transform(spark, sf0001).collect():
+        want.setdefault(r.article_id, {})[r.term_id] = r.weight
+    rows = features.assemble_features(spark, sf0001).collect()
+    assert sorted(r.article_id for r in rows) == sorted(r.article_id for r in article_texts(spark, sf0001).collect())
+    assert len({r.size for r in rows}) == 1 and any(not r.indices for r in rows)
+    for r in rows:
+        own = want.get(r.article_id, {})
+        assert r.indices == sorted(own) and all(i < r.size for i in r.indices)
+        assert r["values"] == pytest.approx([own[i] for i in r.indices], rel=1e-12)
+
+
 def test_vocabulary_uses_train_rows_only(spark, fitted):
     train = fitted.examples.where(F.col("split") == "train")
     counts = TF.ngram_counts(TF.analyze_text(train, "row_id", "text"), "row_id")
