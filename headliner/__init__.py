@@ -8,7 +8,7 @@ The package is organised as:
 * ``sources``    readers and stores (JSON Lines dumps, zip archives, feature,
   label, report, model and tuning-log stores);
 * ``plans``      end-to-end jobs that take ``(spark, data_dir)``;
-* ``streaming``  incremental ingestion of article dumps as they land.
+* ``streaming``  ingestion and classification of articles as they arrive.
 """
 
 __version__ = "0.1.0"
