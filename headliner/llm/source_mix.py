@@ -111,11 +111,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.posexplode(
             F.array_repeat(F.col("source_size") / F.nullif("target", F.lit(0.0)), F.col("copies")))
         .alias("_copy", "_lap"), "finish")
+    rows = docs.select("doc_id", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
     order = F.col("finish") + F.col("_copy") * F.coalesce("_lap", F.lit(0.0))
-    columns = [docs[c] for c in docs.columns]
-    return docs.join(plan, same).withColumn("_order", order) \
-        .repartitionByRange("_order", "_id").sortWithinPartitions("_order", "_id").select(*columns)
+    return rows.join(plan, same).withColumn("_order", order) \
+        .repartitionByRange("_order", "_id").sortWithinPartitions("_order", "_id").select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

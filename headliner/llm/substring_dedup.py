@@ -21,6 +21,7 @@ one row, and a null id comes before all others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,31 +126,44 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 KEPT = "struct<text:string,n_words:long,n_removed:long>"
 
 
-def _without(window: int):
+#: A word with the white space before it.
+SPACED_WORD = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
+
+
+def _without(window: int, keep_layout: bool):
     @F.arrow_udf(KEPT)
     def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts, spans):
-            words = (text.as_py() or b"").split()
+            text = text.as_py() or b""
+            words = SPACED_WORD.findall(text) if keep_layout else text.split()
             keep = np.ones(len(words) + 1, bool)
             for span in own.as_py() or []:
                 keep[span["first"]:span["first"] + span["windows"] + window - 1] = False
             kept = [w for w, k in zip(words, keep.tolist()) if k] if own.is_valid else words
-            out.append({"text": b" ".join(kept).decode("utf-8", "replace"), "n_words": len(words),
+            left = (b"" if keep_layout else b" ").join(kept)
+            if keep_layout and len(kept) == len(words):
+                left = text
+            out.append({"text": left.decode("utf-8", "replace"), "n_words": len(words),
                         "n_removed": len(words) - len(kept)})
         return pa.array(out, pa.struct([("text", pa.string()), ("n_words", pa.int64()),
                                         ("n_removed", pa.int64())]))
     return without
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Add `kept`: the words left, joined by one space, with the numbers of words and removed words."""
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:
+    """Add `kept`: the text left, with the numbers of words and removed words.
+
+    The words left are joined by one space, or with `keep_layout` keep the white space before them.
+    An input column named `kept` is replaced; no other name matters.
+    """
     spans = repeated_spans(docs, window).groupBy(F.col("id").alias("_id")) \
         .agg(F.collect_set(F.struct("first", "windows")).alias("_spans"))
-    same = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == F.col("_id")
-    return docs.join(spans, same, "left") \
-        .withColumn("kept", _without(window)(F.col("text").cast("binary"), F.col("_spans"))) \
-        .drop("_id", "_spans")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"),
+                       F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    kept = _without(window, keep_layout)(F.col("_row")["text"].cast("binary"), F.col("_spans"))
+    return rows.join(spans, "_id", "left").withColumn("_kept", kept).select(
+        *(F.col("_row")[c].alias(c) for c in docs.columns if c != "kept"), F.col("_kept").alias("kept"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
