@@ -18,16 +18,17 @@ from headliner.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below the threshold."""
+    """Documents whose toxicity stays below the threshold; null and empty texts stay."""
     lexicon = toxicity.fit_lexicon(toxicity.labelled_texts(docs, read_table(spark, sf_dir, "labels")))
-    return toxicity.score_texts(docs, lexicon) \
-        .where(F.col("toxicity") < toxicity.TOXIC_FROM).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))  # so that no column is overwritten
+    return toxicity.score_texts(rows, lexicon).where(F.col("toxicity") < toxicity.TOXIC_FROM).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of the smallest id of each group of near copies.
 
-    Groups share at least 80% of their runs of five words.
+    Groups share at least 80% of their runs of five words. Null and empty texts are no copies. Rows
+    that share an id stay or go together.
     """
     copies = ngram_join.similar_documents(docs, n=5, percent=80) \
         .where("doc_id <> component_id").select("doc_id")
@@ -35,21 +36,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier; those with nothing else in them go."""
-    left = substring_dedup.remove_repeats(docs)
+    """Documents without passages that occur earlier; those with nothing else in them go.
+
+    What is left of a text keeps its line breaks. Null and empty texts stay, and rows that share an id
+    don't repeat each other.
+    """
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    rows = docs.select("doc_id", "text", others.alias("row"))
+    left = substring_dedup.remove_repeats(rows, keep_layout=True)
     text = F.when(F.col("kept.n_removed") > 0, F.col("kept.text")).otherwise(F.col("text"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.where("kept.n_removed = 0 OR kept.n_removed < kept.n_words") \
-        .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")) \
-        .select(*docs.columns)
+        .select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the order and as often as the mix of sources takes them."""
+    """Documents in the order and as often as the mix of sources takes them.
+
+    Null and empty texts have no words; they are taken once.
+    """
     return source_mix.mix_sources(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     return byte_bpe.encode_texts(docs, ranks).select(
         "doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
