@@ -2,10 +2,10 @@
 
 1. Each text becomes its set of n-gram codes in one global order. Texts with equal sets are one
    set from here on.
-2. Sets of Jaccard similarity s differ in few codes, at most t. The codes are dealt to t + 1 ranges
-   by a hash, so two such sets agree in at least one whole range. Sets too short to fill their
-   ranges also meet by their first n-grams. Sets that share a range or such an n-gram are
-   candidates; only a link to the smallest of them is kept, never all pairs.
+2. All n-grams are ordered by how many sets hold them, rare ones first. Two sets that are similar enough
+   share one of their first n-grams in that order, so only sets that do are candidates. A passage that
+   many documents quote is common and ties none of them together, unless they hold little else. Sets
+   with such an n-gram are linked in a chain by size, never in all pairs.
 3. The sets of a group of candidates of about one size go into prefix trees, one for each class of
    linked sets. A search walks shared beginnings once, adds up the overlap and leaves a branch as
    soon as the codes left on both sides cannot reach the threshold. Linked trees are joined.
@@ -36,9 +36,9 @@ from headliner.sources.tables import read_table
 NGRAM_WORDS = 3
 PERCENT = 90
 BLOCK_SETS = 4_000
-#: Bytes of range and set codes that candidates are found by. Two codes that agree in these by chance
+#: Bytes of n-gram and set codes that candidates are found by. Two codes that agree in these by chance
 #: only put unlike sets into one group, where the search tells them apart.
-RANGE_BYTES = 6
+GRAM_BYTES = 5
 SET_BYTES = 6
 #: Sets of a tree that are compared directly before the tree is searched.
 HUBS = 8
@@ -58,15 +58,6 @@ def set_code(codes: np.ndarray) -> np.uint64:
     return mix(np.array([mix(codes).sum(dtype=np.uint64) + np.uint64(len(codes))], np.uint64))[0]
 
 
-def most_differences(size: int, percent: int = PERCENT) -> int:
-    """Codes in which two sets can differ that are similar enough, the larger of `size` codes.
-
-    For sizes a <= b, the overlap is at least p/(1+p) * (a+b), so a+b-2*overlap is at most
-    (1-p)/(1+p) * (a+b) <= (1-p)/(1+p) * 2b.
-    """
-    return (100 - percent) * 2 * size // (100 + percent)
-
-
 def size_classes(size: int, percent: int = PERCENT) -> list[int]:
     """Largest sizes of the classes in which a set of `size` codes can meet a similar set."""
     top = 8
@@ -75,31 +66,6 @@ def size_classes(size: int, percent: int = PERCENT) -> list[int]:
     return [top, top * 3 // 2] if size * 100 // percent > top else [top]
 
 
-def range_codes(codes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Codes of which any two similar sets share at least one.
-
-    There is one for each filled range, equal for sets that agree in the whole range. Similar sets
-    differ in at most t ranges, so a set with more than t filled ones agrees with every similar set
-    in one of them. A set with fewer also gives its first n-grams in the common order, as many as
-    any similar set may lack and one more, and two similar sets share one of those.
-    """
-    found, sparse = [], False
-    for top in size_classes(len(codes), percent):
-        most = most_differences(top, percent)
-        ranges = most + 1 + (most + 7) // 8
-        place = ((mix(codes) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-        total = np.zeros(ranges, dtype=np.uint64)
-        np.add.at(total, place.astype(np.int64), mix(codes + np.uint64(1)))
-        filled = np.bincount(place.astype(np.int64), minlength=ranges) > 0
-        total = mix(total + mix(np.arange(ranges, dtype=np.uint64) + np.uint64(top << 20)))
-        found.append(total[filled])
-        sparse |= np.count_nonzero(filled) <= most
-    if sparse:
-        least_shared = (percent * len(codes) + 99) // 100
-        found.append(mix(codes[:len(codes) - least_shared + 1] + np.uint64(2)))
-    return np.concatenate(found)
-
-
 def low_bytes(codes: np.ndarray, width: int) -> np.ndarray:
     """The lowest `width` bytes of each 64-bit code, as a row each."""
     return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
@@ -112,6 +78,73 @@ def from_low_bytes(packed: np.ndarray, width: int) -> np.ndarray:
     return whole.view("<i8").ravel()
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any column."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def pack_by_set(bucket: np.ndarray, buckets: int, owner: np.ndarray, size: np.ndarray,
+                columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Entries by bucket; the set they belong to and its size are stored once for each run of entries."""
+    order = np.lexsort((owner, bucket))
+    bucket, owner, size = bucket[order], owner[order], size[order]
+    at = np.flatnonzero(run_starts(bucket, owner))
+    entries = pack(bucket, buckets, {name: values[order] for name, values in columns.items()})
+    sets = pack(bucket[at], buckets, {
+        "owner": low_bytes(owner[at], SET_BYTES), "size": size[at].astype(np.uint32),
+        "times": np.diff(np.append(at, len(bucket))).astype(np.uint32)})
+    return pa.RecordBatch.from_arrays([*entries.columns, *sets.columns[1:]],
+                                      [*entries.schema.names, *sets.schema.names[1:]])
+
+
+def unpack_sets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Set and size of every entry that `pack_by_set` stored."""
+    times = unpack(rows, "times", np.uint32)
+    return (np.repeat(from_low_bytes(unpack(rows, "owner", np.uint8), SET_BYTES), times),
+            np.repeat(unpack(rows, "size", np.uint32).astype(np.int64), times))
+
+
+def shared_grams(gram: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries whose n-gram is in several sets, one for each set, and how common it is.
+
+    How common is the number of sets on a scale of eighths of a power of two.
+    """
+    order = np.lexsort((owner, gram))
+    order = order[run_starts(gram[order], owner[order])]
+    at = np.flatnonzero(run_starts(gram[order]))
+    sets = np.diff(np.append(at, len(order)))
+    common = np.repeat(np.rint(8 * np.log2(np.maximum(sets, 1))).astype(np.uint8), sets)
+    return order[common > 0], common[common > 0]
+
+
+def rarest_grams(gram: np.ndarray, common: np.ndarray, owner: np.ndarray, size: np.ndarray,
+                 percent: int = PERCENT) -> np.ndarray:
+    """Of the shared n-grams of some sets, those of which two similar sets have at least one in common.
+
+    Of its `size` n-grams a set may lack few in a similar one; the rarest of them, that many and one
+    more, cannot all be missing there. N-grams that no other set has come first and are not among the
+    entries.
+    """
+    order = np.lexsort((gram, common, owner))
+    new = run_starts(owner[order])
+    at = np.flatnonzero(new)
+    shared = np.diff(np.append(at, len(order)))
+    place = np.arange(len(order)) - np.repeat(at, shared)
+    size = size[order]
+    return order[size - np.repeat(shared, shared) + place <= size - (percent * size + 99) // 100]
+
+
+def chained(gram: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Links between sets that share an n-gram and are next to each other in size, as rows of two."""
+    order = np.lexsort((owner, size, gram))
+    gram, owner, size = gram[order], owner[order], size[order]
+    near = (gram[1:] == gram[:-1]) & (100 * size[:-1] >= percent * size[1:]) & (owner[1:] != owner[:-1])
+    return np.unique(np.column_stack([owner[:-1][near], owner[1:][near]]), axis=0)
+
+
 def enough(overlap: int, a: int, b: int, percent: int = PERCENT) -> bool:
     return 100 * overlap >= percent * (a + b - overlap)
 
@@ -255,8 +288,7 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = PERC
     """(doc_id, n_shingles, component_id) of each row of `docs` (doc_id, text)."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    # A text gives more ranges the less similar its partners may be.
-    buckets = bucket_count(docs, bytes_per_entry=200.0 / max(1, 100 - percent))
+    buckets = bucket_count(docs)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,29 +300,44 @@ def similar_documents(docs: DataFrame, n: int = NGRAM_WORDS, percent: int = PERC
                  pa.array([f[2] for f in found], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "code", "sizes"])
 
-    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             unique = {int(set_code(s)): s for s in _sets(batch, n) if len(s)}
             if unique:
-                found = [range_codes(s, percent) for s in unique.values()]
-                keys = np.concatenate(found)
-                owner = np.repeat(np.array(list(unique), np.uint64), [len(f) for f in found])
-                yield pack(keys, buckets, {"range": low_bytes(keys // np.uint64(buckets), RANGE_BYTES),
-                                           "owner": low_bytes(owner, SET_BYTES)})
+                sizes = np.array([len(s) for s in unique.values()])
+                code = np.concatenate(list(unique.values()))
+                yield pack_by_set(code % np.uint64(buckets), buckets, np.repeat(np.array(list(unique), np.uint64), sizes),
+                                  np.repeat(sizes, sizes), {"gram": low_bytes(code // np.uint64(buckets), GRAM_BYTES)})
+
+    def shared(rows: pa.Table) -> pa.Table:
+        gram = from_low_bytes(unpack(rows, "gram", np.uint8), GRAM_BYTES)
+        owner, size = unpack_sets(rows)
+        kept, common = shared_grams(gram, owner)
+        owner = owner[kept].view(np.uint64)
+        found = pack_by_set(mix(owner) % np.uint64(buckets), buckets, owner, size[kept],
+                            {"gram": low_bytes(gram[kept], GRAM_BYTES), "common": common})
+        source = pa.array(np.full(found.num_rows, rows["bucket"][0].as_py(), np.int32))
+        return pa.Table.from_batches([found]).append_column("source", source)
+
+    def rarest(rows: pa.Table) -> pa.Table:
+        source = np.repeat(rows["source"].to_numpy(), [len(x) for x in rows["common"].to_pylist()])
+        gram = mix(from_low_bytes(unpack(rows, "gram", np.uint8), GRAM_BYTES).view(np.uint64)
+                   + (source.astype(np.uint64) << np.uint64(8 * GRAM_BYTES)))
+        owner, size = unpack_sets(rows)
+        kept = rarest_grams(gram, unpack(rows, "common", np.uint8), owner, size, percent)
+        return pa.Table.from_batches([pack(gram[kept], buckets, {
+            "gram": gram[kept], "owner": low_bytes(owner[kept], SET_BYTES), "size": size[kept].astype(np.uint32)})])
 
     def candidates(rows: pa.Table) -> pa.Table:
-        key = from_low_bytes(unpack(rows, "range", np.uint8), RANGE_BYTES)
-        owner = from_low_bytes(unpack(rows, "owner", np.uint8), SET_BYTES)
-        order = np.lexsort((owner, key))
-        key, owner = key[order], owner[order]
-        first = np.concatenate(([True], key[1:] != key[:-1]))
-        least = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
-        links = np.unique(np.column_stack([least, owner])[least != owner], axis=0)
+        links = chained(unpack(rows, "gram", np.uint64), from_low_bytes(unpack(rows, "owner", np.uint8), SET_BYTES),
+                        unpack(rows, "size", np.uint32).astype(np.int64), percent)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     described = docs.mapInArrow(describe, "doc_id long, n_shingles long, code long, sizes array<long>").checkpoint()
     near = connected_components(
-        docs.mapInArrow(ranges, schema("range", "owner")).groupBy("bucket")
+        docs.mapInArrow(grams, schema("gram", "owner", "size", "times"))
+        .groupBy("bucket").applyInArrow(shared, schema("gram", "common", "owner", "size", "times") + ", source int")
+        .groupBy("bucket").applyInArrow(rarest, schema("gram", "owner", "size")).groupBy("bucket")
         .applyInArrow(candidates, "a long, b long")).withColumnRenamed("node", "short").checkpoint()
 
     # One document stands for each set. Candidates meet only within a class of sizes, and larger

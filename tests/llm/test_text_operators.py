@@ -104,16 +104,33 @@ def test_components_of_similar_texts(docs, n, percent):
 
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_always_become_candidates(percent):
-    rng, similar = np.random.default_rng(1), 0
-    for _ in range(5_000):
-        a = np.unique(rng.integers(0, 1 << 63, int(rng.integers(1, 60)), dtype=np.uint64))
+    rng, similar, sets = np.random.default_rng(1), 0, []
+    common = rng.integers(0, 1 << 62, 30)
+    for _ in range(1_000):
+        a = np.unique(np.concatenate([rng.integers(0, 1 << 62, int(rng.integers(1, 60))),
+                                      rng.permutation(common)[:int(rng.integers(0, 30))]]))
         left = rng.permutation(a)[int(rng.integers(0, len(a) // 4 + 1)):]
-        new = rng.integers(0, 1 << 63, int(rng.integers(0, len(a) // 4 + 2)), dtype=np.uint64)
-        b = np.unique(np.concatenate([left, new]))
-        if ngram_join.enough(len(np.intersect1d(a, b)), len(a), len(b), percent):
+        sets += [a, np.unique(np.concatenate([left, rng.integers(0, 1 << 62, int(rng.integers(0, len(a) // 4 + 2)))]))]
+    sizes = np.array([len(s) for s in sets])
+    gram, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    kept, frequency = ngram_join.shared_grams(gram, owner)
+    gram, owner = gram[kept], owner[kept]
+    kept = ngram_join.rarest_grams(gram, frequency, owner, sizes[owner], percent)
+    chosen = [set() for _ in sets]
+    for g, o in zip(gram[kept].tolist(), owner[kept].tolist()):
+        chosen[o].add(g)
+    for i in range(0, len(sets), 2):
+        if ngram_join.enough(len(np.intersect1d(*sets[i:i + 2])), *sizes[i:i + 2], percent):
             similar += 1
-            assert len(np.intersect1d(ngram_join.range_codes(a, percent), ngram_join.range_codes(b, percent)))
-    assert similar > 500
+            assert chosen[i] & chosen[i + 1]
+    assert similar > 100
+    assert sum(map(len, chosen)) < 0.3 * sizes.sum()
+
+
+def test_chains_reach_all_sets_of_like_size():
+    gram, owner = np.repeat([5, 7], 50), np.tile(np.arange(50), 2)
+    links = ngram_join.chained(gram, owner, np.where(owner < 25, 100, 200) + owner % 25, 90)
+    assert links.tolist() == [[i, i + 1] for i in range(49) if i != 24]
 
 
 def test_quality_counts(docs):
