@@ -79,13 +79,17 @@ def weak_classes(spark: SparkSession, data_dir: str, max_f1: float | None = 0.7)
                       "f1", "support")
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of each (true, predicted) class pair on each run's final validation scores."""
+def confusion_matrix_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix with the class codes beside their names, which are null if the run lacks them."""
     conf = E.confusion(_final_valid(spark, data_dir), RUN)
     conf = conf.join(class_names(spark, data_dir, "label", "true_category"), ["run_id", "label"], "left")
-    conf = conf.join(class_names(spark, data_dir, "prediction", "predicted_category"),
+    return conf.join(class_names(spark, data_dir, "prediction", "predicted_category"),
                      ["run_id", "prediction"], "left")
-    return conf.select("run_id", "true_category", "predicted_category", "n")
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each (true, predicted) class pair on each run's final validation scores."""
+    return confusion_matrix_codes(spark, data_dir).select("run_id", "true_category", "predicted_category", "n")
 
 
 def prediction_table(spark: SparkSession, data_dir: str) -> DataFrame:
