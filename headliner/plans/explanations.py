@@ -10,6 +10,7 @@ from headliner.operators import models as M
 from headliner.operators.ranking import bounded_broadcast
 from headliner.plans.common import KEY
 from headliner.plans.training import fit_on_train, saved_logistic
+from headliner.session import work_path
 
 
 def term_coefficients(model, vocabulary: DataFrame) -> DataFrame:
@@ -29,12 +30,15 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fit = fit_on_train(spark, data_dir)
     pipeline, vocabulary, labels = M.load_bundle(spark, saved_logistic(fit))
-    scores = vector_to_array("rawPrediction")
-    order = F.array_sort(F.transform(scores, lambda x, i: F.struct((-x).alias("less"), i.alias("label"))))
-    vector = F.unwrap_udt(M.FEATURES)
-    scored = pipeline.transform(fit.examples.select("row_id", "category", "text")).select(
-        F.col("row_id").cast("long").alias(KEY), "category", F.slice(order, 1, 2).alias("best"),
-        F.arrays_zip(vector["indices"].alias("term_id"), vector["values"].alias("weight")).alias("terms"))
+    # Saved, so that no later column makes Spark vectorise and score a text again.
+    path = work_path(spark, "scored_vectors")
+    pipeline.transform(fit.examples.select("row_id", "category", "text")).select(
+        F.col("row_id").cast("long").alias(KEY), "category", vector_to_array("rawPrediction").alias("scores"),
+        F.unwrap_udt(M.FEATURES).alias("vector")).write.parquet(path)
+    order = F.array_sort(F.transform("scores", lambda x, i: F.struct((-x).alias("less"), i.alias("label"))))
+    scored = spark.read.parquet(path).select(
+        KEY, "category", F.slice(order, 1, 2).alias("best"),
+        F.arrays_zip(F.col("vector.indices").alias("term_id"), F.col("vector.values").alias("weight")).alias("terms"))
     first, second = F.get("best", F.lit(0)), F.get("best", F.lit(1))
     found = scored.select(KEY, "category", first["label"].alias("_a"), second["label"].alias("_b"),
                           (second["less"] - first["less"]).alias("margin"), F.inline("terms"))
