@@ -2,10 +2,9 @@
 
 Plan shape, chosen for very large corpora:
 
-* documents arrive hash-partitioned by their key (the de-duplication that makes
-  one row per document already shuffles on it);
-* n-grams are exploded and counted per (document, term); because the rows are
-  already clustered by document, this aggregate needs no further shuffle;
+* the texts are grouped by document, which needs no shuffle where they already lie
+  together; each document's n-grams are then counted within its own row, so no
+  hash table or sort ever holds the n-grams of many documents;
 * the vocabulary fit is one aggregation by term with map-side partial sums,
   then a top-k (``TakeOrderedAndProject``) capped at ``max_features`` rows;
 * the vocabulary is bounded by ``max_features`` and is broadcast, so the
@@ -42,8 +41,16 @@ def ngram_counts(tokens: DataFrame, key_col: Keys, tokens_col: str = "tokens",
                  n_min: int = 1, n_max: int = 3) -> DataFrame:
     """(keys..., term, count) for every distinct n-gram of each document."""
     keys = _keys(key_col)
-    grams = tokens.select(*keys, F.explode(ngrams(tokens_col, n_min, n_max)).alias("term"))
-    return grams.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
+    docs = tokens.groupBy(*keys).agg(F.collect_list(tokens_col).alias("_texts"))
+    grams = F.flatten(F.transform("_texts", lambda t: ngrams(t, n_min, n_max)))
+    docs = docs.select(*keys, F.sort_array(grams).alias("_grams"))
+    # Equal n-grams are neighbours now: a count is the way from one start to the next.
+    starts = F.transform("_grams", lambda g, i: F.when((i == 0) | (g != F.get("_grams", i - 1)), i))
+    docs = docs.select(*keys, "_grams", F.array_compact(starts).alias("_starts"))
+    counts = F.transform("_starts", lambda start, i: F.struct(
+        F.get("_grams", start).alias("term"),
+        (F.coalesce(F.get("_starts", i + 1), F.size("_grams")) - start).cast("bigint").alias("count")))
+    return docs.select(*keys, F.inline(counts))
 
 
 def fit_vocabulary(counts: DataFrame, min_df: int = 3, max_features: int | None = 5000) -> DataFrame:
