@@ -5,8 +5,9 @@ Plan shape, chosen for very large corpora:
 * the texts are grouped by document, which needs no shuffle where they already lie
   together; each document's n-grams are then counted within its own row, so no
   hash table or sort ever holds the n-grams of many documents;
-* the vocabulary fit is one aggregation by term with map-side partial sums,
-  then a top-k (``TakeOrderedAndProject``) capped at ``max_features`` rows;
+* most n-grams are rare, and only the ``max_features`` most frequent are kept. Their
+  occurrences are first added up in a fixed number of slots by hash, and only terms of
+  heavy slots are counted one by one;
 * the vocabulary is bounded by ``max_features`` and is broadcast, so the
   transform joins it before any aggregation and the per-document L2 norm is a
   window on the document key, which the existing partitioning satisfies.
@@ -25,6 +26,9 @@ from headliner.operators.ranking import bounded_broadcast
 
 Keys = str | Sequence[str]
 
+#: Slots that terms are added up in by hash, a power of two; about a megabyte for each task.
+SLOTS = 2 ** 20
+
 
 def _keys(key_col: Keys) -> list[str]:
     """Key columns of a document: one name or several (for example a key and its split)."""
@@ -53,20 +57,45 @@ def ngram_counts(tokens: DataFrame, key_col: Keys, tokens_col: str = "tokens",
     return docs.select(*keys, F.inline(counts))
 
 
+def _statistics(counts: DataFrame, min_df: int) -> DataFrame:
+    return counts.groupBy("term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("doc_freq"),
+        F.sum("count").cast("bigint").alias("term_freq"),
+    ).where(F.col("doc_freq") >= F.lit(int(min_df)))
+
+
+def _most_frequent(counts: DataFrame, min_df: int, most: int) -> DataFrame:
+    """The ``most`` frequent terms in at least ``min_df`` documents, ties to the term that sorts first.
+
+    A term is at most as frequent as all terms of its slot together. So once ``most`` terms are
+    known, slots below the last of them cannot hold a better one.
+    """
+    counts = counts.withColumn("_slot", F.xxhash64("term").bitwiseAND(F.lit(SLOTS - 1)))
+    slots = counts.groupBy("_slot").agg(F.sum("count").alias("_load")).cache()
+
+    def best(some: DataFrame) -> DataFrame:
+        held = counts.join(F.broadcast(some.select("_slot")), "_slot", "left_semi")
+        return _statistics(held, min_df).orderBy(F.desc("term_freq"), "term").limit(most).cache()
+
+    heavy = slots.orderBy(F.desc("_load")).limit(4 * most).cache()
+    found = best(heavy)
+    tried, lightest = heavy.agg(F.count(F.lit(1)), F.min("_load")).first()
+    n, last = found.agg(F.count(F.lit(1)), F.min("term_freq")).first()
+    if tried == slots.count() or (n == most and last > lightest):
+        return found
+    return best(slots.where(F.col("_load") >= (last if n == most else int(min_df))))
+
+
 def fit_vocabulary(counts: DataFrame, min_df: int = 3, max_features: int | None = 5000) -> DataFrame:
     """Terms in at least ``min_df`` documents, then the ``max_features`` most frequent.
 
     Frequency ties go to the term that sorts first; ``term_id`` numbers the kept
     terms in code-point order from 0.
     """
-    stats = counts.groupBy("term").agg(
-        F.count(F.lit(1)).cast("bigint").alias("doc_freq"),
-        F.sum("count").cast("bigint").alias("term_freq"),
-    ).where(F.col("doc_freq") >= F.lit(int(min_df)))
     if max_features is None:
-        kept = stats
+        kept = _statistics(counts, min_df)
     else:
-        kept = stats.orderBy(F.desc("term_freq"), F.col("term")).limit(int(max_features))
+        kept = _most_frequent(counts, min_df, int(max_features))
     by_term = Window.orderBy("term")
     return kept.select("term", (F.row_number().over(by_term) - 1).cast("int").alias("term_id"),
                        "doc_freq", "term_freq")

@@ -1,9 +1,11 @@
-"""N-gram counts agree with plain Python."""
+"""N-gram counts and the vocabulary agree with plain Python, however terms share their slots."""
 
 from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from headliner.operators import tfidf as TF
 
 DOCS = [(i % 37 if i % 9 else None, [f"w{(i * k) % (5 + k)}" for k in range(1, 9)]) for i in range(60)]
@@ -27,3 +29,17 @@ def test_no_hash_table_holds_the_terms_of_many_documents(spark):
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert [line.split("]")[0].split("[")[1].split("#")[0] for line in plan.splitlines() if "Aggregate" in line] == ["k"]
     assert not any("Aggregate" in line and "term" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("slots", [1, 8, 64, 2 ** 20])
+@pytest.mark.parametrize("most", [1, 7, 40, 5000])
+def test_vocabulary_is_exact_with_any_number_of_slots(spark, monkeypatch, slots, most):
+    monkeypatch.setattr(TF, "SLOTS", slots)
+    total, docs = Counter(), Counter()
+    for (_, term), n in plain_counts().items():
+        total[term] += n
+        docs[term] += 1
+    best = sorted((t for t in total if docs[t] >= 3), key=lambda t: (-total[t], t))[:most]
+    counts = spark.createDataFrame([(k, t, n) for (k, t), n in plain_counts().items()], "k long, term string, count long")
+    found = TF.fit_vocabulary(counts, 3, most).orderBy("term_id").collect()
+    assert [tuple(r) for r in found] == [(t, i, docs[t], total[t]) for i, t in enumerate(sorted(best))]
