@@ -3,11 +3,11 @@
 Plan shape, chosen for very large corpora:
 
 * the texts are grouped by document, which needs no shuffle where they already lie
-  together; each document's n-grams are then counted within its own row, so no
-  hash table or sort ever holds the n-grams of many documents;
+  together; each document's n-grams are then counted within its own row, a batch of
+  documents at a time, so no hash table or sort ever holds the n-grams of many documents;
 * most n-grams are rare, and only the ``max_features`` most frequent are kept. Their
-  occurrences are first added up in a fixed number of slots by hash, and only terms of
-  heavy slots are counted one by one;
+  occurrences are first added up in a fixed number of slots by hash, and only n-grams of
+  heavy slots are written out and counted one by one;
 * the vocabulary is bounded by ``max_features`` and is broadcast, so the
   transform joins it before any aggregation and the per-document L2 norm is a
   window on the document key, which the existing partitioning satisfies.
@@ -15,12 +15,16 @@ Plan shape, chosen for very large corpora:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headliner.functions.text import STOP_WORDS, ngrams, terms
+from headliner.functions.text import STOP_WORDS, terms
 from headliner.operators.ranking import bounded_broadcast
 
 
@@ -41,20 +45,88 @@ def analyze_text(docs: DataFrame, key_col: Keys, text_col: str,
     return docs.select(*_keys(key_col), terms(text_col, stop_words).alias(out))
 
 
+def _word_codes(words: pa.Array) -> np.ndarray:
+    found = words.dictionary_encode("encode")
+    return hash_array(found.dictionary.to_numpy(zero_copy_only=False).astype(object))[found.indices.to_numpy()]
+
+
+def _ngram_slots(codes: np.ndarray, n: int, slots: int) -> np.ndarray:
+    """The slot of the n words from each place on."""
+    last = max(0, len(codes) - n + 1)
+    mixed = np.zeros(last, np.uint64)
+    for i in range(n):
+        mixed = (mixed + codes[i:last + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed & np.uint64(slots - 1)).astype(np.int64)
+
+
+def _counted_ngrams(docs: pa.Array, n_min: int, n_max: int, held: np.ndarray | None) -> pa.Array:
+    """The distinct n-grams of each document with their counts; a document is a list of token lists."""
+    texts = docs.flatten()
+    words = texts.flatten().cast(pa.large_string())
+    text = pc.list_parent_indices(texts).to_numpy()
+    doc = pc.list_parent_indices(docs).to_numpy()[text]
+    codes = None if held is None else _word_codes(words)
+    space = pa.scalar(" ", pa.large_string())
+    grams, owners = [], []
+    for n in range(n_min, n_max + 1):
+        whole = text[:max(0, len(text) - n + 1)] == text[n - 1:]
+        if held is not None:
+            whole &= held[_ngram_slots(codes, n, len(held))]
+        starts = np.flatnonzero(whole)
+        parts = [words.take(pa.array(starts + i)) for i in range(n)]
+        grams.append(pc.binary_join_element_wise(*parts, space, null_handling="skip") if n > 1 else parts[0])
+        owners.append(doc[starts])
+    found = pa.concat_arrays(grams).dictionary_encode("encode")
+    size = max(1, len(found.dictionary))
+    pairs, counts = np.unique(np.concatenate(owners) * size + found.indices.to_numpy(), return_counts=True)
+    ends = np.searchsorted(pairs, np.arange(len(docs) + 1) * size)
+    terms_found = found.dictionary.take(pa.array(pairs % size)).cast(pa.string())
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+        [terms_found, pa.array(counts, pa.int64())], ["term", "count"]))
+
+
 def ngram_counts(tokens: DataFrame, key_col: Keys, tokens_col: str = "tokens",
-                 n_min: int = 1, n_max: int = 3) -> DataFrame:
-    """(keys..., term, count) for every distinct n-gram of each document."""
+                 n_min: int = 1, n_max: int = 3, held: np.ndarray | None = None) -> DataFrame:
+    """(keys..., term, count) for every distinct n-gram of each document.
+
+    ``held`` says for each slot whether its n-grams are wanted; the others are left out.
+    """
     keys = _keys(key_col)
     docs = tokens.groupBy(*keys).agg(F.collect_list(tokens_col).alias("_texts"))
-    grams = F.flatten(F.transform("_texts", lambda t: ngrams(t, n_min, n_max)))
-    docs = docs.select(*keys, F.sort_array(grams).alias("_grams"))
-    # Equal n-grams are neighbours now: a count is the way from one start to the next.
-    starts = F.transform("_grams", lambda g, i: F.when((i == 0) | (g != F.get("_grams", i - 1)), i))
-    docs = docs.select(*keys, "_grams", F.array_compact(starts).alias("_starts"))
-    counts = F.transform("_starts", lambda start, i: F.struct(
-        F.get("_grams", start).alias("term"),
-        (F.coalesce(F.get("_starts", i + 1), F.size("_grams")) - start).cast("bigint").alias("count")))
-    return docs.select(*keys, F.inline(counts))
+    count = F.arrow_udf(lambda texts: _counted_ngrams(texts, n_min, n_max, held),
+                        "array<struct<term:string,count:bigint>>")
+    return docs.select(*keys, F.inline(count("_texts")))
+
+
+def _slot_loads(tokens: DataFrame, tokens_col: str, n_max: int, slots: int) -> DataFrame:
+    """(_slot, _load): how many n-grams of all texts fall into each slot."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(slots, np.int64)
+        for batch in batches:
+            text = pc.list_parent_indices(batch.column(0)).to_numpy()
+            codes = _word_codes(batch.column(0).flatten())
+            loads += np.bincount(np.concatenate([
+                _ngram_slots(codes, n, slots)[text[:max(0, len(text) - n + 1)] == text[n - 1:]]
+                for n in range(1, n_max + 1)]), minlength=slots)
+        used = np.flatnonzero(loads)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(loads[used])], ["_slot", "_load"])
+
+    return tokens.select(tokens_col).mapInArrow(add_up, "_slot long, _load long") \
+        .groupBy("_slot").agg(F.sum("_load").alias("_load"))
+
+
+def vocabulary_counts(tokens: DataFrame, vocabulary: DataFrame, key_col: Keys, tokens_col: str = "tokens",
+                      n_max: int = 3) -> DataFrame:
+    """:func:`ngram_counts` without most n-grams that are not in ``vocabulary``, which is bounded.
+
+    Tokens hold no spaces.
+    """
+    held = np.zeros(SLOTS, bool)
+    for row in vocabulary.select("term").collect():
+        words = row["term"].split(" ")
+        held[_ngram_slots(_word_codes(pa.array(words)), len(words), SLOTS)] = True
+    return ngram_counts(tokens, key_col, tokens_col, 1, n_max, held)
 
 
 def _statistics(counts: DataFrame, min_df: int) -> DataFrame:
@@ -64,18 +136,19 @@ def _statistics(counts: DataFrame, min_df: int) -> DataFrame:
     ).where(F.col("doc_freq") >= F.lit(int(min_df)))
 
 
-def _most_frequent(counts: DataFrame, min_df: int, most: int) -> DataFrame:
+def _most_frequent(slots: DataFrame, counts_in: Callable[[DataFrame], DataFrame], min_df: int,
+                   most: int) -> DataFrame:
     """The ``most`` frequent terms in at least ``min_df`` documents, ties to the term that sorts first.
 
     A term is at most as frequent as all terms of its slot together. So once ``most`` terms are
-    known, slots below the last of them cannot hold a better one.
+    known, slots below the last of them cannot hold a better one. ``counts_in`` gives the counts
+    of the terms in some slots.
     """
-    counts = counts.withColumn("_slot", F.xxhash64("term").bitwiseAND(F.lit(SLOTS - 1)))
-    slots = counts.groupBy("_slot").agg(F.sum("count").alias("_load")).cache()
+    slots = slots.cache()
 
     def best(some: DataFrame) -> DataFrame:
-        held = counts.join(F.broadcast(some.select("_slot")), "_slot", "left_semi")
-        return _statistics(held, min_df).orderBy(F.desc("term_freq"), "term").limit(most).cache()
+        return _statistics(counts_in(some.select("_slot")), min_df).orderBy(F.desc("term_freq"), "term") \
+            .limit(most).cache()
 
     heavy = slots.orderBy(F.desc("_load")).limit(4 * most).cache()
     found = best(heavy)
@@ -86,6 +159,12 @@ def _most_frequent(counts: DataFrame, min_df: int, most: int) -> DataFrame:
     return best(slots.where(F.col("_load") >= (last if n == most else int(min_df))))
 
 
+def _numbered(kept: DataFrame) -> DataFrame:
+    by_term = Window.orderBy("term")
+    return kept.select("term", (F.row_number().over(by_term) - 1).cast("int").alias("term_id"),
+                       "doc_freq", "term_freq")
+
+
 def fit_vocabulary(counts: DataFrame, min_df: int = 3, max_features: int | None = 5000) -> DataFrame:
     """Terms in at least ``min_df`` documents, then the ``max_features`` most frequent.
 
@@ -93,12 +172,26 @@ def fit_vocabulary(counts: DataFrame, min_df: int = 3, max_features: int | None
     terms in code-point order from 0.
     """
     if max_features is None:
-        kept = _statistics(counts, min_df)
-    else:
-        kept = _most_frequent(counts, min_df, int(max_features))
-    by_term = Window.orderBy("term")
-    return kept.select("term", (F.row_number().over(by_term) - 1).cast("int").alias("term_id"),
-                       "doc_freq", "term_freq")
+        return _numbered(_statistics(counts, min_df))
+    counts = counts.withColumn("_slot", F.xxhash64("term").bitwiseAND(F.lit(SLOTS - 1)))
+    return _numbered(_most_frequent(
+        counts.groupBy("_slot").agg(F.sum("count").alias("_load")),
+        lambda some: counts.join(F.broadcast(some), "_slot", "left_semi"), min_df, int(max_features)))
+
+
+def fit_ngram_vocabulary(tokens: DataFrame, key_col: Keys, min_df: int = 3, max_features: int = 5000,
+                         tokens_col: str = "tokens", n_max: int = 3) -> DataFrame:
+    """:func:`fit_vocabulary` of the n-grams of token lists, without writing out the rare ones.
+
+    Tokens hold no spaces.
+    """
+    def counts_in(some: DataFrame) -> DataFrame:
+        held = np.zeros(SLOTS, bool)
+        held[some.toPandas()["_slot"].to_numpy(int)] = True
+        return ngram_counts(tokens, key_col, tokens_col, 1, n_max, held)
+
+    return _numbered(_most_frequent(_slot_loads(tokens, tokens_col, n_max, SLOTS), counts_in, min_df,
+                                    int(max_features)))
 
 
 def fit_idf(vocabulary: DataFrame, n_docs: int) -> DataFrame:

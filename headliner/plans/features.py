@@ -73,8 +73,9 @@ def category_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     # The class travels with the document key, so no second pass over the
     # articles is needed to attach it to the weights.
     keys = [KEY, "label_category"]
-    counts = TF.ngram_counts(TF.analyze_text(recs, keys, "text"), keys)
-    vocab = TF.fit_idf(TF.fit_vocabulary(counts), _n_docs(spark, data_dir))
+    tokens = TF.analyze_text(recs, keys, "text")
+    vocab = TF.fit_idf(TF.fit_ngram_vocabulary(tokens, keys), _n_docs(spark, data_dir))
+    counts = TF.vocabulary_counts(tokens, vocab, keys)
     weights = TF.tfidf_transform(counts, vocab, keys)
     return TF.top_terms_per_class(weights, None, vocab, KEY, "label_category", k=k)
 

@@ -31,6 +31,24 @@ def test_no_hash_table_holds_the_terms_of_many_documents(spark):
     assert not any("Aggregate" in line and "term" in line for line in plan.splitlines())
 
 
+def test_most_rare_ngrams_are_never_written_out(spark):
+    """Only n-grams that share a slot with a vocabulary term are counted, and all of the vocabulary are."""
+    docs = spark.createDataFrame(DOCS, "k long, tokens array<string>")
+    wanted = {"w1", "w1 w2", "w0 w0 w0"}
+    vocabulary = spark.createDataFrame([(t,) for t in wanted], "term string")
+    found = {(r.k, r.term): r["count"] for r in TF.vocabulary_counts(docs, vocabulary, "k").collect()}
+    assert found == {(k, t): n for (k, t), n in plain_counts().items() if t in wanted}
+
+
+@pytest.mark.parametrize("slots", [1, 64, 2 ** 20])
+@pytest.mark.parametrize("most", [1, 40, 5000])
+def test_vocabulary_of_token_lists_equals_that_of_their_counts(spark, monkeypatch, slots, most):
+    monkeypatch.setattr(TF, "SLOTS", slots)
+    docs = spark.createDataFrame(DOCS + [(99, []), (98, None)], "k long, tokens array<string>")
+    found = TF.fit_ngram_vocabulary(docs, "k", 3, most).collect()
+    assert found and sorted(found) == sorted(TF.fit_vocabulary(TF.ngram_counts(docs, "k"), 3, most).collect())
+
+
 @pytest.mark.parametrize("slots", [1, 8, 64, 2 ** 20])
 @pytest.mark.parametrize("most", [1, 7, 40, 5000])
 def test_vocabulary_is_exact_with_any_number_of_slots(spark, monkeypatch, slots, most):
