@@ -43,7 +43,7 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms in at least three articles, then the 5,000 most frequent."""
-    return TF.fit_vocabulary(ngram_counts(spark, data_dir))
+    return TF.fit_ngram_vocabulary(_tokens(spark, data_dir), KEY)
 
 
 def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
