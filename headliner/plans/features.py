@@ -24,11 +24,11 @@ def _n_docs(spark: SparkSession, data_dir: str) -> int:
 
 def fitted_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 3,
                       max_features: int = 5000) -> tuple[DataFrame, DataFrame]:
-    """(n-gram counts per document, vocabulary with idf) fitted on every distinct article."""
-    counts = TF.ngram_counts(_tokens(spark, data_dir), KEY)
-    vocab = TF.fit_vocabulary(counts, min_df=min_df, max_features=max_features)
+    """(counts of the vocabulary's n-grams per document, vocabulary with idf) of all distinct articles."""
+    tokens = _tokens(spark, data_dir)
+    vocab = TF.fit_ngram_vocabulary(tokens, KEY, min_df, max_features)
     vocab = TF.fit_idf(vocab, _n_docs(spark, data_dir))
-    return counts, vocab
+    return TF.vocabulary_counts(tokens, vocab, KEY), vocab
 
 
 def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
