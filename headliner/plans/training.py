@@ -78,8 +78,8 @@ def fit_examples(examples: DataFrame, labels: DataFrame, path: str, min_df: int
 def build_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of every prepared example under the train-split vocabulary, saved by split."""
     fit = fit_on_train(spark, data_dir)
-    counts = TF.ngram_counts(TF.analyze_text(fit.examples, SPLIT_KEYS, "text", STOP_WORDS),
-                             SPLIT_KEYS)
+    tokens = TF.analyze_text(fit.examples, SPLIT_KEYS, "text", STOP_WORDS)
+    counts = TF.vocabulary_counts(tokens, fit.vocabulary, SPLIT_KEYS)
     weights = TF.tfidf_transform(counts, fit.vocabulary, SPLIT_KEYS)
     stores.write_examples(weights.select(*FEATURE_SCHEMA.fieldNames()), f"{fit.path}/features")
     saved = stores.read_examples(spark, f"{fit.path}/features", FEATURE_SCHEMA)
