@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headliner.operators.ranking import bounded_broadcast
+
 OTHER = "OTHER"
 
 
@@ -93,8 +95,11 @@ def label_dictionary(df: DataFrame, category_col: str = "label_category") -> Dat
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, category_col: str = "label_category",
                   out: str = "label") -> DataFrame:
-    """Attach the class code; a class missing from the dictionary (or null) gets -1."""
-    d = dictionary.select(F.col("category").alias("_ld_cat"), F.col("label").alias("_ld_label"))
+    """Attach the class code; a class missing from the dictionary (or null) gets -1.
+
+    The dictionary is broadcast, since a shuffle would bring all rows of a class together.
+    """
+    d = bounded_broadcast(dictionary.select(F.col("category").alias("_ld_cat"), F.col("label").alias("_ld_label")))
     j = df.join(d, df[category_col] == d["_ld_cat"], "left")
     return j.withColumn(out, F.coalesce(F.col("_ld_label"), F.lit(-1)).cast("int")).drop(
         "_ld_cat", "_ld_label")
