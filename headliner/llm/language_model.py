@@ -29,6 +29,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,9 @@ END = np.uint64(0x656E64)
 STRENGTH = 1.0
 BURN_IN = 2
 SAMPLES = 3
-CHUNK_TEXTS = 5_000
+CHUNK_TEXTS = 2_000
+#: Parts that texts are scored in, one after the other.
+ROUNDS = 4
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,10 +197,18 @@ class Part:
         return total
 
 
+def singly(rdd: RDD) -> RDD:
+    """The same elements, each pickled on its own.
+
+    Otherwise `zip` starts one more Python worker for each side, in every task, to pickle them again.
+    """
+    return rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+
+
 def dealt(messages: RDD, parts: int) -> RDD:
     """One list for each receiver, in the order of the senders."""
-    return messages.partitionBy(parts, int).mapPartitions(
-        lambda rows: [sorted((r for _, r in rows), key=lambda r: r[0])])
+    return singly(messages.partitionBy(parts, int).mapPartitions(
+        lambda rows: [sorted((r for _, r in rows), key=lambda r: r[0])]))
 
 
 def new_totals(parts: RDD, reports: RDD, totals: Totals, buckets: int, sweep: int) -> tuple[RDD, Totals]:
@@ -218,8 +229,9 @@ def new_totals(parts: RDD, reports: RDD, totals: Totals, buckets: int, sweep: in
         return Known(*(np.concatenate([none, *(r[i] for r in found)]) for i in (1, 2, 3)),
                     np.sum([r[4] for r in found], axis=0) if found else np.zeros(2))
 
-    answers = dealt(parts.zip(reports).flatMap(answer), buckets).map(known)
-    guests, above = answers.first().sums
+    answers = singly(dealt(parts.zip(reports).flatMap(answer), buckets).map(known)).persist(StorageLevel.DISK_ONLY)
+    guests, above = answers.map(lambda k: k.sums).collect()[0]
+    free_shuffle(answers)
     return answers, replace(totals, guests=float(guests), above=float(above))
 
 
@@ -270,20 +282,24 @@ def widened(model: Model, docs: DataFrame) -> Model:
 
 
 def free_shuffle(rdd: RDD) -> None:
-    """Drop the shuffle files behind data that is stored by now; Spark makes them again if it has to."""
+    """Drop the shuffle files behind data that is stored by now, back to the last data that is stored too.
+
+    Spark makes them again if it has to.
+    """
     rdd._jrdd.rdd().cleanShuffleDependencies(True)
 
 
 def seated(model: Model) -> tuple[RDD, list[tuple[RDD, Totals]]]:
     """The buckets, and the totals of the sweep before the first kept one and of each kept one."""
     width = max(1, model.buckets // 4)
-    pairs = model.counts.mapPartitionsWithIndex(
-        lambda i, rows: [Bucket.merge(i, [r for _, r in rows], width)]).persist(StorageLevel.DISK_ONLY)
+    pairs = singly(model.counts.mapPartitionsWithIndex(
+        lambda i, rows: [Bucket.merge(i, [r for _, r in rows], width)])).persist(StorageLevel.DISK_ONLY)
     once, twice = pairs.map(lambda b: np.array([np.count_nonzero(b.n == k) for k in (1, 2)])).sum()
     free_shuffle(model.counts)
     keys = dealt(pairs.flatMap(lambda b: b.by_part(
         b.keys, np.bincount(b.word, b.n, len(b.keys)).astype(np.uint32))), width)
-    parts = keys.mapPartitionsWithIndex(lambda i, rows: [Part.gather(i, r) for r in rows]).persist(StorageLevel.DISK_ONLY)
+    parts = singly(keys.mapPartitionsWithIndex(lambda i, rows: [Part.gather(i, r) for r in rows])) \
+        .persist(StorageLevel.DISK_ONLY)
     share = lambda once, twice: float(np.clip(once / max(1.0, once + 2 * twice), 0.05, 0.95))
 
     def sizes(x: tuple[Part, list]) -> np.ndarray:
@@ -296,12 +312,14 @@ def seated(model: Model) -> tuple[RDD, list[tuple[RDD, Totals]]]:
     free_shuffle(keys)
     totals = Totals(int(size), int(types), (share(once, twice), share(*few)), float(guests), float(types))
     sweeps = [new_totals(parts, reports, totals, model.buckets, 0)]
-    free_shuffle(reports)
     for sweep in range(1, BURN_IN + SAMPLES):
         known, totals = sweeps[-1]
         reports = dealt(pairs.zip(known).flatMap(
             lambda x, totals=totals, sweep=sweep: x[0].report(x[0].tables(x[1], totals, sweep))), width)
         sweeps.append(new_totals(parts, reports, totals, model.buckets, sweep))
+        if sweep < BURN_IN:
+            known.unpersist()
+    parts.unpersist()
     return pairs, sweeps[BURN_IN - 1:]
 
 
@@ -316,17 +334,32 @@ def probabilities(bucket: Bucket, known: list[Known], totals: list[Totals]) -> n
     return chance / (len(known) - 1)
 
 
+def pair_scores(row: tuple, totals: list[Totals]) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each pair of a bucket, and the occurrences of each of its tokens."""
+    known: list[Known] = []
+    while isinstance(row, tuple):
+        row, last = row
+        known.insert(0, last)
+    return np.log10(probabilities(row, known, totals)), known[-1].count
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of each row of (doc_id, text).
 
     `score` is the model's log10 probability of the text, `base_score` that of single tokens with
-    one added to each count.
+    one added to each count. Texts are scored in a few rounds, so that only the pairs of one
+    round are on disk at a time.
     """
     buckets = model.buckets
     pairs, sweeps = seated(widened(model, docs))
     totals = [t for _, t in sweeps]
     size = totals[0].tokens
     whole = np.log10(size + totals[0].types + 1)
+    scores = singly(reduce(RDD.zip, [known for known, _ in sweeps], pairs).map(
+        lambda row: pair_scores(row, totals))).persist(StorageLevel.DISK_ONLY)
+    scores.count()
+    for known, _ in sweeps:
+        known.unpersist()
 
     def ask(rows: Iterator) -> Iterator[tuple]:
         chunk = TaskContext.get().partitionId() * 1_000_003
@@ -339,39 +372,50 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
             for bucket, (codes, slots) in deal(pair[order], buckets, pair[order], text[order].astype(np.uint16)):
                 at = group_starts(codes)
                 times = np.diff(np.append(at, len(codes))).astype(np.uint32)
-                yield bucket, (chunk, len(batch), codes[at], times, slots, own)
+                yield bucket, (chunk, codes[at], times, slots, own)
                 own = None
 
     def look_up(row: tuple) -> Iterator[tuple]:
-        row, asked = row
-        known = []
-        while isinstance(row, tuple):
-            row, last = row
-            known.insert(0, last)
+        (bucket, (score, count)), asked = row
         if not asked:
             return
-        code = pair_codes(row.keys[row.context], row.keys[row.word])  # in order since the merge
-        score = np.log10(probabilities(row, known, totals))
-        count = known[-1].count[row.word]
-        for chunk, texts, codes, times, slots, own in asked:
+        code = pair_codes(bucket.keys[bucket.context], bucket.keys[bucket.word])  # in order since the merge
+        count = count[bucket.word]
+        for chunk, codes, times, slots, own in asked:
             at = np.repeat(np.searchsorted(code, codes), times)
-            yield chunk, (own, *(np.bincount(slots, x[at], texts) for x in (
-                score, np.log10(count + 1) - whole, count > 0)))
+            here = np.flatnonzero(np.bincount(slots))  # with many buckets, few texts have a pair in one
+            yield chunk, (own, here.astype(np.uint16), *(np.bincount(slots, x[at])[here] for x in (
+                score, np.log10(count + 1) - whole)), np.bincount(slots, count[at] > 0)[here].astype(np.uint32))
 
     def by_text(rows: Iterator[tuple]) -> Iterator[tuple]:
-        found: dict[int, list] = {}
-        for chunk, (own, *sums) in rows:
-            old = found.setdefault(chunk, [None, 0.0])
-            old[0], old[1] = own or old[0], old[1] + np.array(sums)
-        for (ids, sizes), (score, base, known) in found.values():
+        sums: dict[int, np.ndarray] = {}
+        owners: dict[int, tuple] = {}
+        for chunk, (own, here, *found) in rows:
+            if own:
+                owners[chunk] = own
+            if chunk not in sums:
+                sums[chunk] = np.zeros((3, CHUNK_TEXTS))
+            sums[chunk][:, here] += found
+        for chunk, (ids, sizes) in owners.items():
+            score, base, known = sums.pop(chunk)
             yield from zip(ids, sizes.tolist(), np.rint(known).astype(int).tolist(), [size] * len(ids),
                            base.tolist(), score.tolist())
 
-    asked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).rdd.mapPartitions(ask) \
-        .partitionBy(buckets, int).mapPartitions(lambda rows: [[r for _, r in rows]])
-    scored = reduce(RDD.zip, [known for known, _ in sweeps] + [asked], pairs).flatMap(look_up) \
-        .partitionBy(buckets, int).mapPartitions(by_text)
-    return docs.sparkSession.createDataFrame(scored, (
+    def scored(some: DataFrame) -> RDD:
+        asked = singly(some.select("doc_id", F.col("text").cast("binary").alias("text")).rdd.mapPartitions(ask)
+                       .partitionBy(buckets, int).mapPartitions(lambda rows: [[r for _, r in rows]]))
+        found = pairs.zip(scores).zip(asked).flatMap(look_up).partitionBy(buckets, int).mapPartitions(by_text) \
+            .persist(StorageLevel.DISK_ONLY)
+        found.count()
+        free_shuffle(found)
+        return found
+
+    rounds = min(ROUNDS, buckets)
+    mine = F.pmod(F.xxhash64("doc_id"), F.lit(rounds))
+    found = docs.sparkSession.sparkContext.union([scored(docs.where(mine == i)) for i in range(rounds)])
+    pairs.unpersist()
+    scores.unpersist()
+    return docs.sparkSession.createDataFrame(found, (
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"),
         verifySchema=False)
 

@@ -152,6 +152,20 @@ def test_language_model_counts_and_beats_single_tokens(docs, texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_language_model_keeps_only_its_results_on_disk(docs, texts):
+    """Single tokens are scored exactly, and the pairs and tables of the model are freed after scoring."""
+    known = collections.Counter(t.lower() for x in texts for t in [*words(x), b""])
+    whole = math.log10(sum(known.values()) + len(known) + 1)
+    context = docs.sparkSession.sparkContext
+    before = set(context._jsc.getPersistentRDDs())
+    scored = language_model.score_texts(docs, language_model.train(docs, 3))
+    kept = [r for r in context._jsc.sc().getRDDStorageInfo() if r.id() not in before]
+    assert len(kept) == 3 and sum(r.diskSize() + r.memSize() for r in kept) < 100 * len(texts)
+    by_id = {r.doc_id: r.base_score for r in scored.collect()}
+    assert by_id == {i * 3: pytest.approx(sum(math.log10(known[t.lower()] + 1) - whole for t in [*words(x), b""]))
+                     for i, x in enumerate(texts)}
+
+
 def test_language_model_knows_the_order_of_long_words(spark):
     rng = random.Random(5)
     names = [f"word{i:03}" for i in range(200)]
