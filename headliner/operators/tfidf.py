@@ -8,9 +8,9 @@ Plan shape, chosen for very large corpora:
 * most n-grams are rare, and only the ``max_features`` most frequent are kept. Their
   occurrences are first added up in a fixed number of slots by hash, and only n-grams of
   heavy slots are written out and counted one by one;
-* the vocabulary is bounded by ``max_features`` and is broadcast, so the
-  transform joins it before any aggregation and the per-document L2 norm is a
-  window on the document key, which the existing partitioning satisfies.
+* the vocabulary is bounded by ``max_features``, so every task has all of it. Packed counts
+  hold the n-grams of a document in one row, and are weighted and normalised within it;
+  only results that need a row for each term are unpacked.
 """
 
 from __future__ import annotations
@@ -87,16 +87,24 @@ def _counted_ngrams(docs: pa.Array, n_min: int, n_max: int, held: np.ndarray | N
 
 
 def ngram_counts(tokens: DataFrame, key_col: Keys, tokens_col: str = "tokens",
-                 n_min: int = 1, n_max: int = 3, held: np.ndarray | None = None) -> DataFrame:
+                 n_min: int = 1, n_max: int = 3, held: np.ndarray | None = None,
+                 packed: bool = False) -> DataFrame:
     """(keys..., term, count) for every distinct n-gram of each document.
 
     ``held`` says for each slot whether its n-grams are wanted; the others are left out.
+    With ``packed``, each document has one row with all of them in ``ngrams``.
     """
     keys = _keys(key_col)
     docs = tokens.groupBy(*keys).agg(F.collect_list(tokens_col).alias("_texts"))
     count = F.arrow_udf(lambda texts: _counted_ngrams(texts, n_min, n_max, held),
                         "array<struct<term:string,count:bigint>>")
-    return docs.select(*keys, F.inline(count("_texts")))
+    found = docs.select(*keys, count("_texts").alias("ngrams"))
+    return found if packed else unpacked(found, keys)
+
+
+def unpacked(packed: DataFrame, key_col: Keys) -> DataFrame:
+    """One row for each n-gram of packed counts, or for each term of packed weights."""
+    return packed.select(*_keys(key_col), F.inline("ngrams" if "ngrams" in packed.columns else "weights"))
 
 
 def _slot_loads(tokens: DataFrame, tokens_col: str, n_max: int, slots: int) -> DataFrame:
@@ -117,7 +125,7 @@ def _slot_loads(tokens: DataFrame, tokens_col: str, n_max: int, slots: int) -> D
 
 
 def vocabulary_counts(tokens: DataFrame, vocabulary: DataFrame, key_col: Keys, tokens_col: str = "tokens",
-                      n_max: int = 3) -> DataFrame:
+                      n_max: int = 3, packed: bool = False) -> DataFrame:
     """:func:`ngram_counts` without most n-grams that are not in ``vocabulary``, which is bounded.
 
     Tokens hold no spaces.
@@ -126,7 +134,7 @@ def vocabulary_counts(tokens: DataFrame, vocabulary: DataFrame, key_col: Keys, t
     for row in vocabulary.select("term").collect():
         words = row["term"].split(" ")
         held[_ngram_slots(_word_codes(pa.array(words)), len(words), SLOTS)] = True
-    return ngram_counts(tokens, key_col, tokens_col, 1, n_max, held)
+    return ngram_counts(tokens, key_col, tokens_col, 1, n_max, held, packed)
 
 
 def _statistics(counts: DataFrame, min_df: int) -> DataFrame:
@@ -200,14 +208,36 @@ def fit_idf(vocabulary: DataFrame, n_docs: int) -> DataFrame:
         "idf", F.log((F.lit(1.0 + n_docs)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0))
 
 
+def _weights(ngrams: pa.Array, terms: pa.Array, ids: np.ndarray, idf: np.ndarray) -> pa.Array:
+    """The weights of each document's n-grams that are in ``terms``, by ascending term id."""
+    found = ngrams.flatten()
+    place = pc.index_in(found.field("term"), terms)
+    known = pc.is_valid(place).to_numpy(zero_copy_only=False)
+    at, doc = place.drop_null().to_numpy(), pc.list_parent_indices(ngrams).to_numpy()[known]
+    raw = found.field("count").to_numpy()[known] * idf[at]
+    weight = raw / np.sqrt(np.bincount(doc, raw * raw, len(ngrams)))[doc]
+    order = np.lexsort((ids[at], doc))
+    ends = np.searchsorted(doc, np.arange(len(ngrams) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(ids[at][order], pa.int32()), pa.array(weight[order])], ["term_id", "weight"]))
+
+
 def tfidf_transform(counts: DataFrame, vocabulary: DataFrame, key_col: Keys) -> DataFrame:
     """(keys..., term_id, weight): count x idf of vocabulary terms, L2-normalised per document.
 
     Terms outside the vocabulary are dropped before normalising; documents with
     no vocabulary term have no rows. The vocabulary is capped (``max_features``
     rows), so it is broadcast and the counts are never shuffled to meet it.
+    Packed counts give packed weights: one row for each document, with ``weights``.
     """
     keys = _keys(key_col)
+    if "ngrams" in counts.columns:
+        rows = vocabulary.select("term", "term_id", "idf").collect()
+        terms_known, ids = pa.array([r["term"] for r in rows], pa.string()), np.array([r["term_id"] for r in rows], int)
+        idf = np.array([r["idf"] for r in rows], float)
+        weigh = F.arrow_udf(lambda ngrams: _weights(ngrams, terms_known, ids, idf),
+                            "array<struct<term_id:int,weight:double>>")
+        return counts.select(*keys, weigh("ngrams").alias("weights"))
     vocab = bounded_broadcast(vocabulary.select("term", "term_id", "idf"))
     raw = counts.join(vocab, "term").select(*keys, "term_id",
                                             (F.col("count") * F.col("idf")).alias("_raw"))
@@ -220,10 +250,10 @@ def assemble_features(weights: DataFrame, docs: DataFrame, key_col: str, size: i
     """One sparse row per document: ``size``, ascending ``indices`` and their ``values``.
 
     ``docs`` lists every document (one row per key); a document without terms
-    gets empty arrays.
+    gets empty arrays. ``weights`` may be packed.
     """
-    packed = weights.groupBy(key_col).agg(
-        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("_tw"))
+    packed = weights.select(key_col, F.col("weights").alias("_tw")) if "weights" in weights.columns else \
+        weights.groupBy(key_col).agg(F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("_tw"))
     j = docs.select(key_col).join(packed, key_col, "left")
     tw = F.coalesce(F.col("_tw"), F.array().cast("array<struct<term_id:int,weight:double>>"))
     return j.select(key_col, F.lit(int(size)).cast("int").alias("size"),

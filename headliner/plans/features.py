@@ -24,11 +24,11 @@ def _n_docs(spark: SparkSession, data_dir: str) -> int:
 
 def fitted_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 3,
                       max_features: int = 5000) -> tuple[DataFrame, DataFrame]:
-    """(counts of the vocabulary's n-grams per document, vocabulary with idf) of all distinct articles."""
+    """(packed counts of the vocabulary's n-grams, vocabulary with idf) of all distinct articles."""
     tokens = _tokens(spark, data_dir)
     vocab = TF.fit_ngram_vocabulary(tokens, KEY, min_df, max_features)
-    vocab = TF.fit_idf(vocab, _n_docs(spark, data_dir))
-    return TF.vocabulary_counts(tokens, vocab, KEY), vocab
+    vocab = TF.fit_idf(vocab, _n_docs(spark, data_dir)).cache()
+    return TF.vocabulary_counts(tokens, vocab, KEY, packed=True), vocab
 
 
 def analyze_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,12 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of the vocabulary terms of each article."""
     counts, vocab = fitted_vocabulary(spark, data_dir)
-    return TF.tfidf_transform(counts, vocab, KEY)
+    return TF.unpacked(TF.tfidf_transform(counts, vocab, KEY), KEY)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector (size, indices, values) per article, empty ones included."""
     counts, vocab = fitted_vocabulary(spark, data_dir)
-    vocab = vocab.cache()
     size = vocab.count()
     weights = TF.tfidf_transform(counts, vocab, KEY)
     return TF.assemble_features(weights, article_texts(spark, data_dir), KEY, size)

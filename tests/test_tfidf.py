@@ -40,6 +40,22 @@ def test_most_rare_ngrams_are_never_written_out(spark):
     assert found == {(k, t): n for (k, t), n in plain_counts().items() if t in wanted}
 
 
+def test_documents_are_weighed_within_their_own_rows(spark):
+    docs = spark.createDataFrame(DOCS + [(99, []), (98, None)], "k long, tokens array<string>").where("k IS NOT NULL")
+    vocabulary = TF.fit_idf(TF.fit_ngram_vocabulary(docs, "k", 3, 40), 60).cache()
+    packed = TF.tfidf_transform(TF.vocabulary_counts(docs, vocabulary, "k", packed=True), vocabulary, "k")
+    plain = TF.tfidf_transform(TF.vocabulary_counts(docs, vocabulary, "k"), vocabulary, "k")
+    expected = {(r.k, r.term_id): pytest.approx(r.weight) for r in plain.collect()}
+    assert {(r.k, r.term_id): r.weight for r in TF.unpacked(packed, "k").collect()} == expected
+    keys = docs.select("k").distinct()
+    features = TF.assemble_features(packed, keys, "k", 40)
+    by_key = {r.k: (r.indices, r["values"]) for r in features.collect()}
+    assert by_key == {r.k: (r.indices, pytest.approx(r["values"]))
+                      for r in TF.assemble_features(plain, keys, "k", 40).collect()}
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(x in plan for x in ("Window", "Generate", "term_id#"))
+
+
 @pytest.mark.parametrize("slots", [1, 64, 2 ** 20])
 @pytest.mark.parametrize("most", [1, 40, 5000])
 def test_vocabulary_of_token_lists_equals_that_of_their_counts(spark, monkeypatch, slots, most):
