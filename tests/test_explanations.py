@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from headliner.functions.text import STOP_WORDS
@@ -77,3 +79,12 @@ def test_vocabulary_shift_recounted(spark, sf0001):
         best = sorted(change, key=lambda t: (-abs(change[t]), t))[:5]
         assert [r.term for r in rows] == best
         assert [r.share_change for r in rows] == pytest.approx([float(change[t]) for t in best])
+
+
+def test_terms_are_ranked_within_each_article():
+    lists = lambda *rows: pa.array(rows)
+    found = explanations.ranked_terms(
+        lists([0, 1, 2], [], [1]), lists([0.5, 0.5, 1.0], [], [2.0]), pa.array([0, 0, 1]), pa.array([1, 1, 0]),
+        pa.array(["a", "b", "c"]), np.array([[1.0, 0.0], [1.0, 0.0], [3.0, 0.0]])).to_pylist()
+    assert [[tuple(t.values()) for t in row] for row in found] == [
+        [(1, "c", 3.0), (2, "a", 0.5), (3, "b", 0.5)], [], [(1, "b", -2.0)]]
