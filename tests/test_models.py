@@ -176,3 +176,12 @@ def test_fits_use_a_bounded_share_of_each_class(spark, fitted):
     got = {r.label: r["count"] for r in P._bounded(train, 500).groupBy("label").count().collect()}
     share = 500 / sum(n.values())
     assert all(abs(got.get(k, 0) - share * v) <= 0.5 for k, v in n.items())
+
+
+def test_linear_predict_keeps_one_sum_for_each_class(spark):
+    weights = spark.createDataFrame([(1, 0, 0.5), (1, 1, 0.5)], "k long, term_id int, weight double")
+    coefs = spark.createDataFrame([(1, 0, 1.0)], "label int, term_id int, coef double")
+    found = M.linear_predict(weights, coefs, weights.select("k").distinct(), "k", 2)
+    assert [r.prediction for r in found.collect()] == [1]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list(_part" not in plan
