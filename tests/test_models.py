@@ -185,3 +185,18 @@ def test_linear_predict_keeps_one_sum_for_each_class(spark):
     assert [r.prediction for r in found.collect()] == [1]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_list(_part" not in plan
+
+
+def test_logistic_fit_has_no_more_partitions_than_run_at_once(spark, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(M, "LogisticRegression", Recorder)
+    M.fit_logistic(spark.range(100).repartition(40))
+    assert seen == [spark.sparkContext.defaultParallelism]
