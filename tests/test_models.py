@@ -200,3 +200,10 @@ def test_logistic_fit_has_no_more_partitions_than_run_at_once(spark, monkeypatch
     monkeypatch.setattr(M, "LogisticRegression", Recorder)
     M.fit_logistic(spark.range(100).repartition(40))
     assert seen == [spark.sparkContext.defaultParallelism]
+
+
+def test_no_epoch_is_fitted_after_training_has_ended(spark, fitted, monkeypatch):
+    fitted_epochs, fit = [], N.fit_epochs
+    monkeypatch.setattr(N, "fit_epochs", lambda *args: fitted_epochs.extend(fit(*args)) or fitted_epochs)
+    run = P.train_network(fitted, N.NetworkSettings(epochs=12, learning_rate=0.02), patience=1)
+    assert len(fitted_epochs) == run.history.count() < 12
