@@ -83,11 +83,10 @@ def _member_lines(member: IO[bytes]) -> Iterator[list[str]]:
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Expand each archive (path, content) into its members' lines, in batches of bounded length."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            archive = path.rstrip("/").rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            archive = path.as_py().rstrip("/").rsplit("/", 1)[-1]
+            # Read in place: a batch can hold many archives, and copies of all would add up.
+            with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue

@@ -1,7 +1,11 @@
 """Zip archives of article dumps: long members and broken lines."""
 
+import io
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
+
 from headliner.plans import ingest
 from headliner.sources import articles
 
@@ -37,3 +41,18 @@ def test_swapped_support_counts_predictions(spark, sf0001):
     both = swapped.join(normal.withColumnRenamed("support", "true_support")
                         .select("run_id", "label", "true_support"), ["run_id", "label"])
     assert plain and both.where("support <> true_support").count() > 0
+
+
+def test_archives_of_a_batch_are_not_copied():
+    names, contents = [f"/in/{i}.zip" for i in range(20)], []
+    for i in range(20):
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            archive.writestr("dump.json", f"{i:0100}\n" * 2_000)
+        contents.append(packed.getvalue())
+    batch = pa.RecordBatch.from_pydict({"path": names, "content": contents})
+    tracemalloc.start()
+    found = sum(out.num_rows for out in articles._unzip_batches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 40_000 and peak < batch.nbytes / 2
